@@ -49,16 +49,16 @@ def dedup_keep_last(raw: DataFrame, keys=RAW_KEY, order: str = "seq") -> DataFra
 def duplicate_rows(raw: DataFrame, keys=RAW_KEY, order: str = "seq") -> DataFrame:
     """Every raw row whose key occurs more than once, with ``copies`` and ``is_last``."""
     groups = (
-        raw.groupBy(*keys)
+        raw.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
         .agg(F.count(F.lit(1)).alias("copies"), F.max(order).alias("_last"))
         .filter(F.col("copies") > 1)
     )
-    cond = [raw[k].eqNullSafe(groups[k]) for k in keys]
+    cond = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
     joined = raw.join(groups, cond, "inner")
     return joined.select(
-        *[raw[c] for c in raw.columns],
-        groups["copies"],
-        (raw[order] == groups["_last"]).alias("is_last"),
+        *raw.columns,
+        "copies",
+        (F.col(order) == F.col("_last")).alias("is_last"),
     )
 
 
@@ -230,20 +230,24 @@ STAGES = (
 )
 
 
-def label_rejects(raw: DataFrame) -> DataFrame:
+def label_rejects_with_clean(raw: DataFrame) -> DataFrame:
     """Every raw row with ``reason``, the first rule that removes it, or null if kept.
 
-    Raw columns come back unchanged; the clean columns ride along for kept
-    rows.  The time rules run before the distance, so only rows that pass
+    The raw text of ``ts`` and ``number`` rides along as ``raw_ts`` and
+    ``raw_number``; parsed and clean columns are filled as far as the row
+    got.  The time rules run before the distance, so only rows that pass
     them pay for the ellipsoidal distance.
     """
-    raw_cols = raw.columns
+    from zonecast.schemas import CLEAN_BOOKINGS
+
     text = raw.select(
-        *raw_cols, F.col("ts").alias("_raw_ts"), F.col("number").alias("_raw_number")
+        *raw.columns, F.col("ts").alias("raw_ts"), F.col("number").alias("raw_number")
     )
     last = dedup_keep_last(text)
-    duplicates = text.join(last.select("seq"), "seq", "left_anti").withColumn(
-        "reason", F.lit("duplicate")
+    duplicates = text.join(last.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("duplicate"))
+    duplicates = duplicates.select(
+        "seq", "raw_ts", "raw_number", *COORDS, "reason",
+        F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("bigint").alias("number"),
     )
     parsed = coerce_types(last)
     incompletes = parsed.filter(incomplete()).withColumn("reason", F.lit("incomplete"))
@@ -259,19 +263,29 @@ def label_rejects(raw: DataFrame) -> DataFrame:
         .when(fails_outside_region(), F.lit("outside_country"))
         .when(fails_far_outlier(), F.lit("far_outlier")),
     )
+    types = {f.name: f.dataType for f in CLEAN_BOOKINGS.fields}
+    wanted = ["raw_ts", "raw_number", "reason"] + [c for c in CLEAN_BOOKINGS.fieldNames()]
 
-    def raw_view(df: DataFrame) -> DataFrame:
+    def conform(df: DataFrame) -> DataFrame:
+        have = set(df.columns)
         return df.select(
-            "seq",
-            F.col("_raw_ts").alias("ts"),
-            F.col("_raw_number").alias("number"),
-            *[c for c in COORDS],
-            "reason",
+            *[
+                F.col(c) if c in have else F.lit(None).cast(types[c]).alias(c)
+                for c in wanted
+            ]
         )
 
     return (
-        raw_view(duplicates)
-        .unionByName(raw_view(incompletes))
-        .unionByName(raw_view(timed_out))
-        .unionByName(raw_view(spatial))
+        conform(duplicates)
+        .unionByName(conform(incompletes))
+        .unionByName(conform(timed_out))
+        .unionByName(conform(spatial))
+    )
+
+
+def label_rejects(raw: DataFrame) -> DataFrame:
+    """Raw columns of every row with ``reason`` (null for kept rows)."""
+    full = label_rejects_with_clean(raw)
+    return full.select(
+        "seq", F.col("raw_ts").alias("ts"), F.col("raw_number").alias("number"), *COORDS, "reason"
     )
