@@ -6,14 +6,21 @@ the grid's zones; nothing is collected to the driver except where noted.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.regions import AUDIT_BOXES, Box
 from zonecast.operators.cleaning import STAGES
 
+# The grouped pandas step below travels to executors by value, so workers
+# need numpy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ZONE = "pickup_cluster"
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
