@@ -230,10 +230,16 @@ STAGES = (
 )
 
 
-def label_rejects_with_clean(raw: DataFrame) -> DataFrame:
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def label_rejects_with_clean(raw: DataFrame, stage=_same) -> DataFrame:
     """Every raw row with ``reason``, the first rule that removes it, or null if kept.
 
-    The raw text of ``ts`` and ``number`` rides along as ``raw_ts`` and
+    ``stage`` is applied to the deduplicated rows, which every later branch
+    reads; pass ``workspace.materialize`` to compute them once.  The raw
+    text of ``ts`` and ``number`` rides along as ``raw_ts`` and
     ``raw_number``; parsed and clean columns are filled as far as the row
     got.  The time rules run before the distance, so only rows that pass
     them pay for the ellipsoidal distance.
@@ -243,7 +249,7 @@ def label_rejects_with_clean(raw: DataFrame) -> DataFrame:
     text = raw.select(
         *raw.columns, F.col("ts").alias("raw_ts"), F.col("number").alias("raw_number")
     )
-    last = dedup_keep_last(text)
+    last = stage(dedup_keep_last(text))
     duplicates = text.join(last.select("seq"), "seq", "left_anti").withColumn("reason", F.lit("duplicate"))
     duplicates = duplicates.select(
         "seq", "raw_ts", "raw_number", *COORDS, "reason",
@@ -283,9 +289,9 @@ def label_rejects_with_clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def label_rejects(raw: DataFrame) -> DataFrame:
+def label_rejects(raw: DataFrame, stage=_same) -> DataFrame:
     """Raw columns of every row with ``reason`` (null for kept rows)."""
-    full = label_rejects_with_clean(raw)
+    full = label_rejects_with_clean(raw, stage)
     return full.select(
         "seq", F.col("raw_ts").alias("ts"), F.col("raw_number").alias("number"), *COORDS, "reason"
     )

@@ -40,11 +40,17 @@ class CleaningStages:
     clean: DataFrame
 
 
-def stages_of(raw: DataFrame) -> CleaningStages:
+def stages_of(raw: DataFrame, stage=workspace.materialize) -> CleaningStages:
+    """The cleaning chain; ``stage`` materializes the complete rows once.
+
+    The gap window, its per-hour carry and the pickup repeat count all read
+    the complete rows, so they are written once rather than recomputed from
+    the raw scan by each branch.
+    """
     deduped = C.dedup_keep_last(raw)
     parsed = C.coerce_types(deduped)
     complete = C.drop_incomplete(parsed)
-    history = C.with_history(complete)
+    history = C.with_history(stage(complete))
     rebooked = C.drop_rebookings(history)
     rapid = C.drop_rapid_repeats(rebooked)
     measured = C.trip_distance(rapid)
@@ -85,7 +91,7 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> CleaningR
     funnel read that one table.
     """
     labelled_path = f"{out_dir}/labelled"
-    full = C.label_rejects_with_clean(raw)
+    full = C.label_rejects_with_clean(raw, workspace.materialize)
     full.write.mode("overwrite").parquet(labelled_path)
     labelled = spark.read.parquet(labelled_path)
     clean_path, rejects_path = f"{out_dir}/clean_bookings", f"{out_dir}/rejects"
@@ -113,7 +119,7 @@ def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.cleaning_funnel(C.label_rejects(tables.booking_requests(spark, data_dir)))
+    return R.cleaning_funnel(C.label_rejects(tables.booking_requests(spark, data_dir), workspace.materialize))
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
