@@ -1,0 +1,29 @@
+"""Saving and loading fitted demand models with their feature list and window."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+
+@dataclass
+class SavedModel:
+    model: PipelineModel
+    features: list[str]
+    window: int | None
+    path: str
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str, features: list[str], window: int | None = None) -> None:
+    """Save a pipeline under ``path/model`` and its settings under ``path/meta``."""
+    model.write().overwrite().save(f"{path}/model")
+    meta = json.dumps({"features": list(features), "window": window})
+    spark.createDataFrame([(meta,)], "value STRING").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+
+
+def load_model(spark: SparkSession, path: str) -> SavedModel:
+    meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
+    return SavedModel(PipelineModel.load(f"{path}/model"), meta["features"], meta["window"], path)
