@@ -200,3 +200,50 @@ def customer_history_head(spark: SparkSession, data_dir: str, n: int = 1000) ->
 
 def busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.busiest_customers(clean_frame(spark, data_dir))
+
+
+def write_gzip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table as gzip CSV (twice, replacing the first) and read it back."""
+    from zonecast.sources import csv_exports
+
+    path = f"{workspace.run_folder(spark, 'csv_out')}/clean_csv"
+    clean = clean_frame(spark, data_dir)
+    csv_exports.write_gzip_csv(clean, path)
+    csv_exports.write_gzip_csv(clean, path)
+    return csv_exports.read_gzip_csv(spark, path, CLEAN_BOOKINGS)
+
+
+def resumable_cleaning(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+    """The cleaning chain with a saved table after each major stage.
+
+    Stages: parsed complete rows; rows with gaps and pickup repeats; rows
+    after the rapid-repeat rule; the clean table.  Each is written in full
+    before the next reads it, so a stopped run started again with the same
+    ``folder`` skips complete stages and redoes only the unfinished one.
+    """
+    from zonecast.sources import stages
+
+    complete = stages.run_stage(spark, f"{folder}/1_complete", lambda: C.parsed_complete(raw))
+    history = stages.run_stage(spark, f"{folder}/2_gaps", lambda: C.with_history(complete))
+    timed = stages.run_stage(
+        spark, f"{folder}/3_rapid", lambda: C.drop_rapid_repeats(C.drop_rebookings(history))
+    )
+
+    def final() -> DataFrame:
+        measured = C.trip_distance(timed)
+        return (
+            measured.transform(C.drop_short_trips)
+            .transform(C.drop_outside_region)
+            .transform(C.drop_far_outliers)
+            .select(*CLEAN_COLUMNS)
+        )
+
+    return stages.run_stage(spark, f"{folder}/4_clean", final)
+
+
+def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = workspace.run_folder(spark, "stages")
+    raw = tables.booking_requests(spark, data_dir)
+    resumable_cleaning(spark, raw, folder)
+    # A second run over the same folder resumes from the complete stages.
+    return resumable_cleaning(spark, raw, folder).select(*CLEAN_COLUMNS)
