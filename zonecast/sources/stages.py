@@ -15,7 +15,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop ``Path`` of ``path`` and its file system."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,12 +24,12 @@ def _fs(spark: SparkSession, path: str):
 
 def complete_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     """The first complete attempt folder of a stage, by name, or None."""
-    root, fs = _fs(spark, stage_dir)
+    root, fs = hadoop_path(spark, stage_dir)
     if not fs.exists(root):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
     for name in names:
-        marker, _ = _fs(spark, f"{stage_dir}/{name}/_SUCCESS")
+        marker, _ = hadoop_path(spark, f"{stage_dir}/{name}/_SUCCESS")
         if fs.exists(marker):
             return f"{stage_dir}/{name}"
     return None
@@ -38,7 +39,12 @@ def run_stage(spark: SparkSession, stage_dir: str, build: Callable[[], DataFrame
     """Read the stage if it is complete, else build it, write it in full and read it back."""
     done = complete_attempt(spark, stage_dir)
     if done is None:
-        df = build()
-        done = f"{stage_dir}/attempt-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(done)
+        done = write_attempt(stage_dir, build())
     return spark.read.parquet(done)
+
+
+def write_attempt(stage_dir: str, df: DataFrame) -> str:
+    """Write ``df`` in full to a new attempt folder of the stage; return its path."""
+    done = f"{stage_dir}/attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(done)
+    return done
