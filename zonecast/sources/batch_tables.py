@@ -30,9 +30,12 @@ class BatchTable:
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.folder}/batch={batch_id:012d}"
 
+    def is_complete(self, batch_id: int) -> bool:
+        return stages.complete_attempt(self.spark, self._batch_dir(batch_id)) is not None
+
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Write one batch's rows, unless that batch is already complete."""
-        if stages.complete_attempt(self.spark, self._batch_dir(batch_id)) is None:
+        if not self.is_complete(batch_id):
             out = rows.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             stages.write_attempt(self._batch_dir(batch_id), out)
 
