@@ -10,22 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a TIMESTAMP_NTZ literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 SLOT_SECONDS = 1800
 
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to ``ts``, reading it as UTC."""
-    return F.timestamp_diff("SECOND", EPOCH, ts).cast("bigint")
+    return F.timestamp_diff("SECOND", epoch(), ts).cast("bigint")
 
 
 def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts).cast("bigint")
+    return F.timestamp_diff("MICROSECOND", epoch(), ts).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """TIMESTAMP_NTZ of whole seconds from the epoch."""
-    return F.timestamp_add("SECOND", seconds, EPOCH)
+    return F.timestamp_add("SECOND", seconds, epoch())
 
 
 def floor_to_slot(ts: Column, slot_seconds: int = SLOT_SECONDS) -> Column:
@@ -37,7 +39,7 @@ def floor_to_slot(ts: Column, slot_seconds: int = SLOT_SECONDS) -> Column:
     micros = epoch_micros(ts)
     width = slot_seconds * 1_000_000
     start = micros - F.pmod(micros, F.lit(width))
-    return F.timestamp_add("MICROSECOND", start, EPOCH)
+    return F.timestamp_add("MICROSECOND", start, epoch())
 
 
 def add_slots(ts: Column, n, slot_seconds: int = SLOT_SECONDS) -> Column:
