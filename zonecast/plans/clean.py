@@ -7,6 +7,8 @@ rejected rows and reports the funnel.
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from zonecast.operators import reports as R
 from zonecast.schemas import CLEAN_BOOKINGS, CLEAN_COLUMNS
 from zonecast.sources import tables, workspace
 
+LOG = logging.getLogger(__name__)
+
 GAP_COLUMNS = ["seq", "number", "ts", "booking_timestamp", "booking_time_diff_hr", "booking_time_diff_min"]
 TRIP_COLUMNS = [
     "seq", "number", "ts", "pick_lat", "pick_lng", "booking_time_diff_hr", "booking_time_diff_min",
@@ -108,7 +112,7 @@ def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = workspace.run_folder(spark, "clean")
     run = run_cleaning(spark, tables.booking_requests(spark, data_dir), out)
     for step, stage, removed, remaining in run.funnel:
-        print(f"cleaning {step} {stage}: removed {removed}, remaining {remaining}")
+        LOG.info(f"cleaning {step} {stage}: removed {removed}, remaining {remaining}")
     return spark.read.schema(CLEAN_BOOKINGS).parquet(run.clean_path)
 
 

@@ -6,6 +6,8 @@ labelled with the given zone map and counted per half hour over whole days.
 
 from __future__ import annotations
 
+import logging
+
 import json
 from datetime import datetime
 
@@ -19,6 +21,8 @@ from zonecast.plans import clean as clean_plan
 from zonecast.schemas import GRID, GRID_COLUMNS
 from zonecast.sources import tables, workspace
 
+LOG = logging.getLogger(__name__)
+
 FORECAST_ORIGIN = datetime(2025, 4, 2, 0, 0, 0)
 HORIZON = 3
 FINAL_K = 50
@@ -91,7 +95,7 @@ def prepare_demand(spark: SparkSession, data_dir: str, k: int = FINAL_K, seed: i
     clean = clean_plan.write_table(clean_plan.clean_frame(spark, data_dir), f"{out}/clean")
     sweep = Z.zone_sweep(clean)
     for r in sweep.collect():
-        print(f"zones k={r['k']}: {r['zones']} fitted, near {r['near_avg']}, far {r['far_avg']}, min {r['min_miles']:.3f} mi")
+        LOG.info(f"zones k={r['k']}: {r['zones']} fitted, near {r['near_avg']}, far {r['far_avg']}, min {r['min_miles']:.3f} mi")
     centres, _ = Z.fit_zones(clean, k=k, seed=seed)
     save_centres(spark, centres, f"{out}/zones", k, seed)
     labelled = Z.assign_zones(clean, centres)
