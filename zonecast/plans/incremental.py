@@ -123,7 +123,9 @@ class GridUpserts:
         touched = self._cells(before).unionByName(self._cells(after)).select("ts", ZONE).distinct()
 
         counts = G.demand_counts(Z.assign_zones(after_all, self.centres))
-        lo, hi = self.grid_at(batch_id - 1).agg(F.min("ts"), F.max("ts")).first()
+        # Cells are never removed, so the grid's range is the range of its log.
+        written = self.changes.read().filter(F.col(BATCH_COLUMN) < batch_id)
+        lo, hi = written.agg(F.min("ts"), F.max("ts")).first()
         spine = G.slot_spine(G.day_bounds(counts))
         # Slots outside the grid's current range get a row for every zone.
         if lo is not None:
