@@ -27,7 +27,7 @@ from zonecast.llm.corpus import saved
 #: Bytes of context.
 DEPTH = 5
 #: Bytes of text in a block and per part of the tree, on average.
-BLOCK_BYTES, PART_BYTES = 8 << 20, 24 << 20
+BLOCK_BYTES, PART_BYTES = 6 << 20, 24 << 20
 
 _EDGE = 0xFF  # never occurs in UTF-8: stands before a text's first byte and ends it
 _U8, _BYTE = np.uint64(8), np.uint64(255)
@@ -42,8 +42,10 @@ def _contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     n = len(raw) - DEPTH
     key = np.zeros(max(0, n), np.uint64)
     for back in range(1, DEPTH + 1):
-        key = key << _U8 | raw[DEPTH - back : len(raw) - back]
-    key = key << _U8 | raw[DEPTH:]
+        key <<= _U8
+        key |= raw[DEPTH - back : len(raw) - back]
+    key <<= _U8
+    key |= raw[DEPTH:]
     # The joined texts also give contexts that reach into the next text's lead-in; these are left out.
     keep = np.ones(len(key), bool)
     ends = np.cumsum(size + DEPTH)[:-1] - DEPTH
@@ -51,6 +53,20 @@ def _contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return key[keep], size
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+
+
+def _packed(ordered: np.ndarray) -> bytes:
+    """Ordered numbers as differences, whose many zero bytes compress well."""
+    return np.diff(ordered, prepend=np.uint64(0)).tobytes()
+
+
+def _unpacked(differences: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(differences, np.uint64), dtype=np.uint64)
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x >= 0.5."""
     shift = np.zeros_like(x)
@@ -181,12 +197,17 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
         table, texts = _texts(table)
         learned = table.column("learn").to_pylist()
         contexts, n = _contexts(texts)
-        distinct = np.unique(contexts)
-        seen, times = np.unique(contexts[np.repeat(np.array(learned, bool), n)], return_counts=True)
-        counts = np.zeros(len(distinct), np.int64)
-        counts[np.searchsorted(distinct, seen)] = times
+        # The lowest bit tells whether a text is learned from, so that one sort does for both.
+        contexts <<= np.uint64(1)
+        contexts |= np.repeat(np.array(learned, bool), n)
+        contexts.sort()
+        first = _starts(contexts >> np.uint64(1))
+        distinct = contexts[first] >> np.uint64(1)
+        contexts &= np.uint64(1)
+        counts = np.add.reduceat(contexts, first).astype(np.int32)
+        del contexts
         part = _part_of(distinct, parts)
-        out = [(0, p, distinct[part == p].tobytes(), counts[part == p].tobytes()) for p in np.unique(part).tolist()]
+        out = [(0, p, _packed(distinct[part == p]), counts[part == p].tobytes()) for p in np.unique(part).tolist()]
         words: Counter = Counter()
         for t, y in zip(texts, learned, strict=True):
             if y:
@@ -195,7 +216,7 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
             if not y:
                 words.update(dict.fromkeys(t.split(), 0))
         for p, own in _words_by_part(list(words), parts).items():
-            out.append((1, p, b" ".join(own), np.array([words[w] for w in own], np.int64).tobytes()))
+            out.append((1, p, b" ".join(own), np.array([words[w] for w in own], np.int32).tobytes()))
         kind, place, keys, times = map(list, zip(*out, strict=True))
         return pa.table({
             "kind": pa.array(kind, pa.int32()), "part": pa.array(place, pa.int32()),
@@ -206,8 +227,8 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     contexts, words = gathered.where("kind = 0"), gathered.where("kind = 1")
 
     def subtrees(table: pa.Table) -> tuple[Subtrees, np.ndarray]:
-        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)
+        keys = np.concatenate([_unpacked(k) for k in table.column("keys").to_pylist()])
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
         distinct, total = _summed(keys, counts)
         return Subtrees(distinct[total > 0], total[total > 0]), distinct
 
@@ -232,8 +253,8 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
     def rate(table: pa.Table) -> pa.Table:
         """Log probabilities of each block's contexts, in their order."""
         tree, distinct = subtrees(table)
-        score = tree.log10(distinct, top)
-        out = [score[np.searchsorted(distinct, np.frombuffer(k, np.uint64))].tobytes() for k in table.column("keys").to_pylist()]
+        score = tree.log10(distinct, top).astype(np.float32)
+        out = [score[np.searchsorted(distinct, _unpacked(k))].tobytes() for k in table.column("keys").to_pylist()]
         return table.select(["kind", "part", "block"]).append_column("values", pa.array(out, pa.binary()))
 
     def count(table: pa.Table) -> pa.Table:
@@ -241,7 +262,7 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
         keys = [k.split(b" ") for k in table.column("keys").to_pylist()]
         total: Counter = Counter()
         for own, n in zip(keys, table.column("counts").to_pylist(), strict=True):
-            for word, times in zip(own, np.frombuffer(n, np.int64).tolist(), strict=True):
+            for word, times in zip(own, np.frombuffer(n, np.int32).tolist(), strict=True):
                 total[word] += times
         out = [np.array([total[w] for w in own], np.float64).tobytes() for own in keys]
         known = [sum(total.values()), sum(map(bool, total.values()))]
@@ -260,16 +281,19 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, texts = _texts(table)
-        known = {(a["kind"], a["part"]): np.frombuffer(a["values"], np.float64) for a in answers.to_pylist()}
+        known = {
+            (a["kind"], a["part"]): np.frombuffer(a["values"], np.float64 if a["kind"] else np.float32)
+            for a in answers.to_pylist()
+        }
         contexts, n = _contexts(texts)
         order = np.argsort(contexts)
-        ordered = contexts[order]
-        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        part, value = _part_of(ordered[first], parts), np.zeros(len(first))
+        contexts = contexts[order]
+        first = _starts(contexts)
+        part, value = _part_of(contexts[first], parts), np.zeros(len(first))
         for p in np.unique(part).tolist():
             value[part == p] = known[0, p]
         by_place = np.empty(len(contexts))
-        by_place[order] = np.repeat(value, np.diff(np.r_[first, len(ordered)]))
+        by_place[order] = np.repeat(value, np.diff(np.r_[first, len(contexts)]))
         split = [t.split() for t in texts]
         times: dict[bytes, float] = {}
         for p, own in _words_by_part(list({w for t in split for w in t}), parts).items():
