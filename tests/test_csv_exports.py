@@ -20,7 +20,7 @@ def test_ingest_reads_misnamed_gzip_numbers_lines_and_quarantines(spark, scratch
     _gz(f"{folder}/b.csv", [HEADER, "1.5,2.5", "2024-04-01 00:02:00,13,not-a-number,77.5,12.8,77.6", "2024-04-01 00:03:00,14,12.9,77.5,12.8,77.6"])
     raw, quarantine = csv_exports.ingest_exports(spark, folder, f"{scratch}/out")
     rows = sorted((r.seq, r.number) for r in raw.collect())
-    assert rows == [(0, " 12 "), (1, None), (2, "14")]
+    assert rows == [(0, " 12 "), (1, None), (4, "14")]
     assert sorted(r.text for r in quarantine.collect()) == sorted(
         ["1.5,2.5", "2024-04-01 00:02:00,13,not-a-number,77.5,12.8,77.6"]
     )

@@ -6,11 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal or exponent numeral such as 12.0, .5, 12. or 1.2e1.
-_NUMERAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Raw booking times are written as YYYY-MM-DD HH:MM:SS.
-_WALLCLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_WALLCLOCK_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def _whole_numeral(text: Column) -> Column:
+    """Whether a numeral's value is a whole number, judged by its digits alone."""
+    fraction = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.regexp_replace(text, r"[eE].*", ""), r"[^0-9]", "")
+    zeros = F.length(digits) - F.length(F.regexp_replace(digits, r"0+\z", ""))
+    return (zeros >= fraction - exponent) | (zeros == F.length(digits))
 
 
 def customer_id(text: Column) -> Column:
@@ -23,10 +32,9 @@ def customer_id(text: Column) -> Column:
     """
     s = F.trim(text)
     as_decimal = s.try_cast("decimal(38,18)")
-    whole = as_decimal == F.floor(as_decimal)
     return (
         F.when(s.rlike(_INTEGER_TEXT), s.try_cast("bigint"))
-        .when(s.rlike(_NUMERAL_TEXT) & whole, as_decimal.try_cast("bigint"))
+        .when(s.rlike(_NUMERAL_TEXT) & _whole_numeral(s), as_decimal.try_cast("bigint"))
         .cast("bigint")
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions import calendar
+from zonecast.sources.workspace import materialize
 from zonecast.schemas import GRID_COLUMNS, SUPERVISED_COLUMNS
 
 ZONE = "pickup_cluster"
@@ -67,8 +68,11 @@ def day_bounds(counts: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def demand_grid(bookings_with_zone: DataFrame, zone_ids: list[int]) -> DataFrame:
-    """The dense grid over whole days from the first to the last booking's day."""
-    counts = demand_counts(bookings_with_zone)
+    """The dense grid over whole days from the first to the last booking's day.
+
+    The counts give both the range and the cells; they are computed once.
+    """
+    counts = materialize(demand_counts(bookings_with_zone))
     grid = dense_grid(slot_spine(day_bounds(counts)), zone_ids, counts)
     return with_slot_calendar(grid).select(*GRID_COLUMNS)
 

@@ -24,7 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ZONE = "pickup_cluster"
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+# Hash values a distinct-count sketch keeps, as a power of two; up to that many customers are counted exactly.
+DISTINCT_LOG_ENTRIES = 14
 
 
 def cleaning_funnel(labelled: DataFrame) -> DataFrame:
@@ -168,10 +169,10 @@ def daily_zone_demand(clean_with_zone: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers(clean_with_zone: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Requests per day and zone, and a HyperLogLog++ estimate of distinct customers."""
+def approx_distinct_customers(clean_with_zone: DataFrame, log_entries: int = DISTINCT_LOG_ENTRIES) -> DataFrame:
+    """Requests per day and zone, and a theta-sketch estimate of distinct customers, exact for small groups."""
     agg = clean_with_zone.groupBy(F.to_date("ts").alias("day"), ZONE).agg(
-        F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("number", rsd).alias("_est")
+        F.count(F.lit(1)).alias("requests"), F.theta_sketch_estimate(F.theta_sketch_agg("number", log_entries)).alias("_est")
     )
     return agg.select("day", ZONE, "requests", F.least("_est", "requests").cast("bigint").alias("customers"))
 

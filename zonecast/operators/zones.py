@@ -122,6 +122,10 @@ def zone_spacing(
     ).withColumn("min_ok", F.col("min_miles") < min_ok_miles)
 
 
+# Fits of which the best gives the zones; single fits differ by several per cent in cost.
+ZONE_FIT_STARTS = 8
+
+
 def fit_kmeans_centres(
     points: DataFrame,
     k: int,
@@ -130,13 +134,16 @@ def fit_kmeans_centres(
     lng: str = "pick_lng",
     max_iter: int = 100,
     tol: float = 1e-7,
+    starts: int = 1,
 ) -> list[Centre]:
     """Fit k-means on unscaled (lat, lng) degrees; centres numbered by (lat, lng).
 
+    Of ``starts`` fits with successive seeds, the one with the lowest cost is kept.
     The fit can return fewer than k centres; the actual count is used.
     """
     vec = VectorAssembler(inputCols=[lat, lng], outputCol="_pt").transform(points.select(lat, lng))
-    model = KMeans(k=k, seed=seed, featuresCol="_pt", maxIter=max_iter, tol=tol).fit(vec)
+    fits = [KMeans(k=k, seed=seed + i, featuresCol="_pt", maxIter=max_iter, tol=tol).fit(vec) for i in range(starts)]
+    model = min(fits, key=lambda m: m.summary.trainingCost)
     raw = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     return [Centre(i, la, lo) for i, (la, lo) in enumerate(raw)]
 
@@ -155,7 +162,7 @@ def fit_zones(
     """
     points = bookings.select(lat, lng).persist()
     try:
-        centres = fit_kmeans_centres(points, k, seed, lat, lng)
+        centres = fit_kmeans_centres(points, k, seed, lat, lng, starts=ZONE_FIT_STARTS)
         counts = (
             assign_zones(points, centres, lat, lng)
             .groupBy("pickup_cluster")

@@ -100,7 +100,10 @@ class GridUpserts:
         self.changes = BatchTable(spark, f"{folder}/grid_changes", GRID)
 
     def grid_at(self, batch_id: int) -> DataFrame:
-        return latest_by(self.changes.read(), ["ts", ZONE], batch_id).select(*GRID_COLUMNS)
+        """The grid after a batch: whole days from the first to the last that still has a request."""
+        grid = latest_by(self.changes.read(), ["ts", ZONE], batch_id).select(*GRID_COLUMNS)
+        start, end = G.day_bounds(grid.where("request_count > 0")).first()
+        return grid.where((F.col("ts") >= G.ntz(start)) & (F.col("ts") <= G.ntz(end))) if start else grid.limit(0)
 
     def _cells(self, clean: DataFrame) -> DataFrame:
         """(slot, zone) of each clean row."""

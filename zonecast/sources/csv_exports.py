@@ -100,18 +100,17 @@ def parse_export_lines(lines: DataFrame, schema: T.StructType) -> tuple[DataFram
     return rows, quarantine
 
 
-def with_file_order_seq(rows: DataFrame) -> DataFrame:
-    """Add ``seq``: rank of each line among all data lines, by file name then line.
+def with_file_order_seq(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``seq``: rank of each row's line among all data lines, malformed ones too, by file name then line.
 
     Per-file counts are one row per file; their running sum gives each
     file's offset, joined back by file name.
     """
-    per_file = rows.groupBy("file").agg(F.count(F.lit(1)).alias("_n"), F.min("line").alias("_first"))
+    per_file = lines.groupBy("file").agg(F.max("line").alias("_n"))
     w = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    numbered = rows.join(F.broadcast(offsets), "file")
-    wl = Window.partitionBy("file").orderBy("line")
-    return numbered.withColumn("seq", (F.col("_offset") + F.row_number().over(wl) - 1).cast("bigint")).drop("_offset")
+    numbered = rows.join(offsets, "file")
+    return numbered.withColumn("seq", (F.col("_offset") + F.col("line") - 1).cast("bigint")).drop("_offset")
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -125,8 +124,9 @@ def ingest_exports(spark: SparkSession, path: str, out: str) -> tuple[DataFrame,
 
     Returns the written raw table and quarantine, read back.
     """
-    rows, quarantine = parse_export_lines(read_export_lines(spark, path), schemas.RAW_EXPORT)
-    raw = with_file_order_seq(rows).select(*schemas.RAW_BOOKINGS.fieldNames())
+    lines = read_export_lines(spark, path)
+    rows, quarantine = parse_export_lines(lines, schemas.RAW_EXPORT)
+    raw = with_file_order_seq(rows, lines).select(*schemas.RAW_BOOKINGS.fieldNames())
     raw.write.mode("overwrite").parquet(f"{out}/raw")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return (
