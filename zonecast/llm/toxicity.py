@@ -4,9 +4,9 @@ Two zstandard dictionaries are built, one from toxic and one from ordinary
 labelled text.  Both hold the same common words; each adds the passages that
 are usual in its own class and rare in the other.  A window of text that takes
 fewer bytes with the toxic dictionary than with the ordinary one is evidence of
-toxicity.  How many bytes must be saved, and what a number of such windows
-means for a document, is calibrated on labelled texts that neither dictionary
-was built from.
+toxicity.  What each number of saved bytes counts for, and from what sum a
+document counts as toxic, is calibrated on labelled texts that neither
+dictionary was built from.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, SparkSession
@@ -28,8 +29,8 @@ PIECE = 5
 WINDOW_BYTES = 64
 #: Window gains that a worker remembers; the memory is emptied when full.
 REMEMBERED = 1_000_000
-#: Documents with this many telling windows or more are rated alike.
-MOST_HITS = 6
+#: Windows that save this many bytes or more count alike; those that save fewer than the latter don't count.
+MOST_GAIN, LEAST_GAIN = 10, 4
 #: How many ordinary texts each labelled ordinary text stands for in the
 #: calibration: the sample holds both classes in like numbers, a corpus doesn't.
 ORDINARY_WEIGHT = 4
@@ -37,6 +38,8 @@ ORDINARY_WEIGHT = 4
 # Both dictionaries end with this text and every window begins with it, so that
 # a window of a few bytes is compressed rather than stored as it is.
 _LEAD = b"\n" + bytes(range(128, 168)) + b"\n"
+# zstandard looks for no match that starts in the last eight bytes.
+_TAIL = b"\n" * 8
 
 
 def windows(text: str) -> list[bytes]:
@@ -139,7 +142,7 @@ class _Gains:
         for window in windows(text):
             gain = known.get(window)
             if gain is None:
-                framed = _LEAD + b" " + window + b" "
+                framed = _LEAD + b" " + window + b" " + _TAIL
                 gain = known[window] = len(ordinary(framed)) - len(toxic(framed))
             out.append(gain)
         return out
@@ -147,44 +150,56 @@ class _Gains:
 
 @dataclass
 class ToxicityModel:
-    """Dictionaries, the bytes that a telling window saves, and the score by number of such windows."""
+    """Dictionaries, what a window counts for by the bytes it saves, and a logistic curve over sum and length."""
 
     dictionaries: tuple[bytes, bytes]
-    threshold: int
-    scores: list[float]
+    weights: list[float]
+    curve: tuple[float, float, float]
+
+    def score(self, gains: list[int]) -> float:
+        """Probability of toxicity for a text whose windows save these bytes."""
+        at = sum(c * x for c, x in zip(self.curve, _features(self.weights, gains), strict=True))
+        return 1 / (1 + math.exp(-max(-60.0, min(60.0, at))))
+
+
+def _features(weights: list[float], gains: list[int]) -> tuple[float, float, float]:
+    return 1.0, sum(weights[min(g, MOST_GAIN)] for g in gains if g >= LEAST_GAIN), len(gains) / 1000
+
+
+def _fit_curve(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, with a slight pull towards zero."""
+    curve = np.zeros(features.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(features @ curve, -60, 60)))
+        slope = features.T @ (weight * (p - toxic)) + 0.01 * curve
+        bend = (features.T * (weight * p * (1 - p))) @ features + 0.01 * np.eye(len(curve))
+        step = np.linalg.solve(bend, slope)
+        curve -= step * min(1.0, 5.0 / np.abs(step).max())
+    return curve
 
 
 def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
     """Build the dictionaries on half of the labelled texts and calibrate on the other half.
 
     With fewer than two texts of either class nothing can be learned: every
-    text then scores 0.
+    text then scores next to 0.
     """
     halves = [[[t for t, y in sample if y == k][h::2] for k in (0, 1)] for h in (0, 1)]
     if not all(texts for half in halves for texts in half):
-        return ToxicityModel((b" " * 8 + _LEAD, b" " * 8 + _LEAD), WINDOW_BYTES, [0.0] * (MOST_HITS + 1))
+        return ToxicityModel((b" " * 8 + _LEAD, b" " * 8 + _LEAD), [0.0] * (MOST_GAIN + 1), (-60.0, 0.0, 0.0))
     dictionaries = build_dictionaries(*halves[0])
     gains = _Gains(dictionaries)
     held = [[gains.of(t) for t in texts] for texts in halves[1]]
-    best = None
-    for threshold in range(2, 12):
-        counts = [Counter(min(MOST_HITS, sum(g >= threshold for g in doc)) for doc in side) for side in held]
-        counts[0] = Counter({h: ORDINARY_WEIGHT * n for h, n in counts[0].items()})
-        scores, top = [], 0.0
-        for hits in range(MOST_HITS + 1):
-            # Texts with no telling window, or with at least this many; smoothed by one text.
-            o, t = (sum(n for h, n in side.items() if h == hits or h > hits > 0) for side in counts)
-            share = len(held[1]) / (ORDINARY_WEIGHT * len(held[0]) + len(held[1]))
-            top = max(top, (t + share) / (o + t + 1))
-            scores.append(top)
-        loss = -sum(
-            counts[k][h] * math.log(max(1e-9, scores[h] if k else 1 - scores[h]))
-            for k in (0, 1)
-            for h in range(MOST_HITS + 1)
-        )
-        if best is None or loss < best[0]:
-            best = (loss, threshold, scores)
-    return ToxicityModel(dictionaries, best[1], best[2])
+    counts = [Counter(min(g, MOST_GAIN) for doc in side for g in doc if g >= LEAST_GAIN) for side in held]
+    size = [sum(map(len, side)) for side in held]
+    weights = [
+        max(0.0, math.log((counts[1][g] + 0.5) / size[1]) - math.log((counts[0][g] + 0.5) / size[0]))
+        for g in range(MOST_GAIN + 1)
+    ]
+    features = np.array([_features(weights, doc) for side in held for doc in side])
+    toxic = np.repeat([0.0, 1.0], [len(side) for side in held])
+    curve = _fit_curve(features, toxic, np.where(toxic, 1.0, ORDINARY_WEIGHT))
+    return ToxicityModel(dictionaries, weights, tuple(curve.tolist()))
 
 
 def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
@@ -196,7 +211,6 @@ def toxicity_score(spark: SparkSession, text: Column, model: ToxicityModel) -> C
         known = shared.value
         gains = _Gains(known.dictionaries)
         for texts in batches:
-            hits = [sum(g >= known.threshold for g in gains.of(t)) for t in texts]
-            yield pd.Series([known.scores[min(MOST_HITS, h)] for h in hits], dtype="float64")
+            yield pd.Series([known.score(gains.of(t)) for t in texts], dtype="float64")
 
     return score(F.coalesce(text, F.lit("")))
