@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the published byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a worker remembers; the memory is emptied when full.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Tree leaves that are worked on at once.
 CELLS = 1 << 16
 
@@ -174,25 +176,26 @@ class ByteBpe:
             for a, b in zip(first, rest, strict=True)
         ]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+
+@lru_cache(maxsize=1)
+def _worker_bpe(tokens: tuple[bytes, ...]) -> ByteBpe:
+    """A worker keeps its encoder, and the words it knows, from one task to the next."""
+    return ByteBpe(list(tokens))
 
 
 def encode_column(spark: SparkSession, text: Column, tokens: list[bytes]) -> Column:
     """Token ids of each whole text as an array; null counts as empty."""
-    shared = spark.sparkContext.broadcast(tokens)
+    shared = spark.sparkContext.broadcast(tuple(tokens))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(shared.value)
+        bpe = _worker_bpe(shared.value)
         for batch in batches:
-            for_batch = []
-            texts = batch.to_pylist()
-            for at in range(0, len(texts), 1_000):
-                for_batch += bpe.encode(texts[at : at + 1_000])
-            ends = np.cumsum([0, *map(len, for_batch)]).astype(np.int32)
-            values = np.concatenate(for_batch) if for_batch else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+            done: list[np.ndarray] = []
+            for at in range(0, len(batch), 500):
+                done += bpe.encode(batch.slice(at, 500).to_pylist())
+            ends = np.cumsum([0, *map(len, done)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(done) if done else np.zeros(0, np.int32)))
 
     # Several columns are made from the ids; this keeps the optimizer from encoding once for each.
     return encode.asNondeterministic()(F.coalesce(text, F.lit("")))
@@ -200,12 +203,18 @@ def encode_column(spark: SparkSession, text: Column, tokens: list[bytes]) -> Col
 
 def decode_column(spark: SparkSession, ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that an array of token ids stands for; null stays null."""
-    shared = spark.sparkContext.broadcast(tokens)
+    shared = spark.sparkContext.broadcast(tuple(tokens))
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
+        vocabulary = pa.array(shared.value, pa.binary())
         for batch in batches:
-            yield pa.array([None if x is None else b"".join(map(token, x)) for x in batch.to_pylist()], pa.binary())
+            # The tokens of all rows lie one after another; a row's bytes end where its last token does.
+            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            taken = vocabulary.take(batch.flatten())
+            token_ends = np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1, 4 * taken.offset)
+            data = pa.py_buffer(token_ends[np.r_[0, ends].astype(np.int64)].tobytes())
+            rows = pa.Array.from_buffers(pa.binary(), len(batch), [None, data, taken.buffers()[2]])
+            yield pc.if_else(batch.is_valid(), rows, pa.scalar(None, pa.binary()))
 
     return decode(ids)
