@@ -131,9 +131,13 @@ def booking_gaps(
     )
 
 
-def with_pickup_repeats(df: DataFrame, keys=("number", "pick_lat", "pick_lng")) -> DataFrame:
-    """Add ``pickup_repeats``: rows sharing the customer and exact pickup point."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("pickup_repeats"))
+def with_pickup_repeats(df: DataFrame, complete: DataFrame, keys=("number", "pick_lat", "pick_lng")) -> DataFrame:
+    """Add ``pickup_repeats``: rows of ``complete`` sharing the customer and exact pickup point.
+
+    ``complete`` holds the rows of ``df`` from before its other columns were
+    added, so that counting does not repeat the work behind those.
+    """
+    counts = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("pickup_repeats"))
     return df.join(counts, list(keys), "inner")
 
 
@@ -194,11 +198,7 @@ def parsed_complete(raw: DataFrame) -> DataFrame:
 
 def with_history(complete: DataFrame) -> DataFrame:
     """Calendar fields, gaps and pickup repeats of complete rows."""
-    return (
-        complete.transform(booking_time_features)
-        .transform(booking_gaps)
-        .transform(with_pickup_repeats)
-    )
+    return with_pickup_repeats(booking_gaps(booking_time_features(complete)), complete)
 
 
 def clean_bookings(raw: DataFrame) -> DataFrame:

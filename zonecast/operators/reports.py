@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.regions import AUDIT_BOXES, Box
 from zonecast.operators.cleaning import STAGES
+from zonecast.sources.workspace import materialize
 
 # The grouped pandas step below travels to executors by value, so workers
 # need numpy and pandas but not this package on their path.
@@ -98,18 +99,17 @@ def short_trip_histogram(trips: DataFrame, max_km: float = 0.5) -> DataFrame:
 
 def region_audit(trips: DataFrame, boxes: tuple[Box, ...] = AUDIT_BOXES) -> DataFrame:
     """Per box: trips and customers with the pickup, the drop or either end outside."""
-    aggs = []
+    counts, totals = [], []
     for b in boxes:
         p = b.outside(F.col("pick_lat"), F.col("pick_lng"))
         d = b.outside(F.col("drop_lat"), F.col("drop_lng"))
-        aggs += [
-            F.count_if(p).alias(f"{b.name}_p"),
-            F.count_if(d).alias(f"{b.name}_d"),
-            F.count_if(p | d).alias(f"{b.name}_e"),
-            F.count_distinct(F.when(p, F.col("number"))).alias(f"{b.name}_pc"),
-            F.count_distinct(F.when(d, F.col("number"))).alias(f"{b.name}_dc"),
-        ]
-    wide = trips.agg(*aggs)
+        for end, outside in (("p", p), ("d", d), ("e", p | d)):
+            name = f"{b.name}_{end}"
+            counts.append(F.count_if(outside).alias(name))
+            totals.append(F.coalesce(F.sum(name), F.lit(0)).alias(name))
+            totals.append(F.count_if((F.col(name) > 0) & F.col("number").isNotNull()).alias(f"{name}c"))
+    # Trips are counted per customer first, so customers need no distinct counts.
+    wide = trips.groupBy("number").agg(*counts).agg(*totals)
     rows = F.array(
         *[
             F.struct(
@@ -128,10 +128,12 @@ def region_audit(trips: DataFrame, boxes: tuple[Box, ...] = AUDIT_BOXES) -> Data
 
 def busiest_customers(clean: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` customers by clean bookings, with their share of all bookings."""
-    per = clean.groupBy("number").agg(
-        F.count(F.lit(1)).alias("bookings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    per = materialize(
+        clean.groupBy("number").agg(
+            F.count(F.lit(1)).alias("bookings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        )
     )
-    total = clean.agg(F.count(F.lit(1))).scalar()
+    total = per.agg(F.sum("bookings")).scalar()
     best = per.orderBy(F.desc("bookings"), F.asc("number")).limit(top)
     # The top-k rows are few, so ranking them needs no partitioning.
     w = Window.orderBy(F.desc("bookings"), F.asc("number"))
@@ -147,12 +149,14 @@ def busiest_customers(clean: DataFrame, top: int = 20) -> DataFrame:
 
 def zone_load_summary(clean_with_zone: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone: bookings, distinct customers, mean trip km and share of all bookings."""
-    per = clean_with_zone.groupBy(ZONE).agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.count_distinct("number").alias("customers"),
-        F.avg("geodesic_distance").alias("mean_km"),
+    per = materialize(
+        clean_with_zone.groupBy(ZONE).agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.count_distinct("number").alias("customers"),
+            F.avg("geodesic_distance").alias("mean_km"),
+        )
     )
-    total = clean_with_zone.agg(F.count(F.lit(1))).scalar()
+    total = per.agg(F.sum("bookings")).scalar()
     out = zones.select(ZONE).join(per, ZONE, "left")
     return out.select(
         ZONE,

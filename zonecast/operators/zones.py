@@ -49,11 +49,12 @@ def nearest_zone(lat: Column, lng: Column, centres: list[Centre]) -> Column:
     """
     if not centres:
         raise ValueError("no zone centres")
+
+    def squared(x: Column) -> Column:
+        return x * x
+
     cands = [
-        F.struct(
-            (F.pow(lat - F.lit(c.lat), 2) + F.pow(lng - F.lit(c.lng), 2)).alias("d"),
-            F.lit(c.zone).alias("z"),
-        )
+        F.struct((squared(lat - c.lat) + squared(lng - c.lng)).alias("d"), F.lit(c.zone).alias("z"))
         for c in centres
     ]
     return F.array_min(F.array(*cands))["z"].cast("int")

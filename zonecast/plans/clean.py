@@ -8,8 +8,8 @@ rejected rows and reports the funnel.
 from __future__ import annotations
 
 import logging
-
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,44 +28,55 @@ TRIP_COLUMNS = [
 ]
 
 
-@dataclass
 class CleaningStages:
-    """Lazy frames after each step of the cleaning chain."""
+    """Frames after each step of the cleaning chain, each built when it is first asked for.
 
-    deduped: DataFrame
-    parsed: DataFrame
-    complete: DataFrame
-    history: DataFrame
-    rebooked: DataFrame
-    rapid: DataFrame
-    measured: DataFrame
-    short: DataFrame
-    country: DataFrame
-    clean: DataFrame
+    The gap window, its per-hour carry and the pickup repeat count all read
+    the complete rows, so ``stage`` writes those once, and only for steps that
+    come after them.
+    """
 
+    def __init__(self, raw: DataFrame, stage=workspace.materialize):
+        self._stage = stage
+        self.deduped = C.dedup_keep_last(raw)
+        self.parsed = C.coerce_types(self.deduped)
+        self.complete = C.drop_incomplete(self.parsed)
 
-def stages_of(raw: DataFrame, stage=workspace.materialize) -> CleaningStages:
-    """The cleaning chain; ``stage`` materializes the complete rows once.
+    @cached_property
+    def saved(self) -> DataFrame:
+        return self._stage(self.complete)
 
-    The gap window, its per-hour carry and the pickup repeat count all read
-    the complete rows, so they are written once rather than recomputed from
-    the raw scan by each branch.
-    """
-    deduped = C.dedup_keep_last(raw)
-    parsed = C.coerce_types(deduped)
-    complete = C.drop_incomplete(parsed)
-    history = C.with_history(stage(complete))
-    rebooked = C.drop_rebookings(history)
-    rapid = C.drop_rapid_repeats(rebooked)
-    measured = C.trip_distance(rapid)
-    short = C.drop_short_trips(measured)
-    country = C.drop_outside_region(short)
-    clean = C.drop_far_outliers(country).select(*CLEAN_COLUMNS)
-    return CleaningStages(deduped, parsed, complete, history, rebooked, rapid, measured, short, country, clean)
+    @cached_property
+    def gaps(self) -> DataFrame:
+        return C.booking_gaps(C.booking_time_features(self.saved))
+
+    @cached_property
+    def rebooked(self) -> DataFrame:
+        return C.drop_rebookings(C.with_pickup_repeats(self.gaps, self.saved))
+
+    @cached_property
+    def rapid(self) -> DataFrame:
+        return C.drop_rapid_repeats(self.rebooked)
+
+    @cached_property
+    def measured(self) -> DataFrame:
+        return C.trip_distance(self.rapid)
+
+    @cached_property
+    def short(self) -> DataFrame:
+        return C.drop_short_trips(self.measured)
+
+    @cached_property
+    def country(self) -> DataFrame:
+        return C.drop_outside_region(self.short)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return C.drop_far_outliers(self.country).select(*CLEAN_COLUMNS)
 
 
 def _stages(spark: SparkSession, data_dir: str) -> CleaningStages:
-    return stages_of(tables.booking_requests(spark, data_dir))
+    return CleaningStages(tables.booking_requests(spark, data_dir))
 
 
 def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +161,7 @@ def booking_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _stages(spark, data_dir)
-    return C.booking_gaps(C.booking_time_features(s.complete)).select(*GAP_COLUMNS)
+    return _stages(spark, data_dir).gaps.select(*GAP_COLUMNS)
 
 
 def drop_rebookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +196,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.gap_histogram(_stages(spark, data_dir).history)
+    return R.gap_histogram(_stages(spark, data_dir).gaps)
 
 
 def short_trip_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

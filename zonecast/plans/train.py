@@ -20,7 +20,7 @@ from zonecast.plans import prepare
 from zonecast.sources import models_io, workspace
 
 WINDOW = 3
-RUNS = M.REFERENCE_RUNS
+RUNS = M.FULL_RUNS
 
 
 def model_rows(spark: SparkSession, data_dir: str, out: str, w: int = WINDOW) -> DataFrame:
