@@ -217,13 +217,11 @@ def busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_gzip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean table as gzip CSV (twice, replacing the first) and read it back."""
+    """Write the clean table as gzip CSV and read it back."""
     from zonecast.sources import csv_exports
 
     path = f"{workspace.run_folder(spark, 'csv_out')}/clean_csv"
-    clean = clean_frame(spark, data_dir)
-    csv_exports.write_gzip_csv(clean, path)
-    csv_exports.write_gzip_csv(clean, path)
+    csv_exports.write_gzip_csv(clean_frame(spark, data_dir), path)
     return csv_exports.read_gzip_csv(spark, path, CLEAN_BOOKINGS)
 
 
