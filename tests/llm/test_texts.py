@@ -20,8 +20,8 @@ def test_bpe_equals_tiktoken_and_decodes(spark, documents, tokens):
         "test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={}
     )
     rng = random.Random(3)
-    texts = ["", None, " ", "  \n\n x ", "a" * 700, "It's 12  naïve\tcafés 😀", "<|endoftext|>"]
-    texts += ["".join(rng.choice("the anering  's12\n.ñ") for _ in range(50)) for _ in range(50)]
+    texts = ["", None, " ", "  \n\n x ", "a" * 700, "It's 12  naïve\tcafés 😀", "<|endoftext|>", "a \u00a0 \u00a0 b"]
+    texts += ["".join(rng.choice("the anering  's12\n.ñ\u00a0") for _ in range(50)) for _ in range(50)]
     rows = documents(list(enumerate(texts)))
     encoded = rows.select("doc_id", byte_bpe.encode_column(spark, F.col("text"), tokens).alias("ids"))
     got = encoded.select("doc_id", "ids", byte_bpe.decode_column(spark, F.col("ids"), tokens).alias("back")).collect()

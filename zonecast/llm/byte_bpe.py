@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: The split pattern that belongs to the published byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A space with white space of any kind beside it.
+TOUCHING_SPACE = r" \s|\s "
 #: Distinct words that a worker remembers; the memory is emptied when full.
 REMEMBERED = 600_000
 #: Tree leaves that are worked on at once.
@@ -60,6 +62,7 @@ class ByteBpe:
         a, b = np.divmod(np.arange(65_536), 256)
         self._first_rank = self._pair_rank(self._byte[a], self._byte[b])
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._touching = regex.compile(TOUCHING_SPACE).search
         # Ids, as 32-bit integers, of words as they stand and of words after a space.
         self._known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
 
@@ -152,16 +155,17 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, without special tokens.
 
-        No part of the pattern reaches over a single space into the next word,
-        so words are looked up whole.  Texts with several spaces in a row are
-        cut by the pattern itself.
+        No part of the pattern reaches over a space that stands alone between
+        two words, so words are looked up whole.  White space in a row, no-break
+        spaces and line ends included, can be one part; texts where a space
+        touches other white space are cut by the pattern itself.
         """
         for known in self._known:
             if len(known) > REMEMBERED:
                 known.clear()
         first, rest = [], []
         for text in texts:
-            if "  " in text:
+            if self._touching(text):
                 first.append(self._split(text))
                 rest.append([])
             else:
