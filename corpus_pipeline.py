@@ -32,10 +32,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    prints = docs.select(F.col("doc_id").alias("doc"), simhash.fingerprint_column(F.col("text")).alias("fingerprint"))
-    first = simhash.near_duplicate_groups(prints).where("doc = component").select(F.col("doc").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    A document without an id stays if no other of its group has one.  Of rows
+    that share the smallest id, or that all lack one, a single row stays.
+    """
+    # Ids can be null or repeated, so each row gets a key, written once so that all later reads agree on it.
+    keyed = corpus.saved(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    prints = keyed.select(F.col("__row").alias("doc"), simhash.fingerprint_column(F.col("text")).alias("fingerprint"))
+    groups = simhash.near_duplicate_groups(prints).select(F.col("doc").alias("__row"), "component")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = keyed.select("__row", "doc_id").join(groups, "__row").groupBy("component").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.__row"), "__row", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

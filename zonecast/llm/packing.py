@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,23 +81,25 @@ def pack_sequences(docs: DataFrame, doc_id: str, length: Column, costs: Sequence
     sized = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(length.cast("long"), F.lit(0)).alias("tokens"))
     pieces = sized.select(
         "doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), (F.col("tokens") - 1).cast("long")), F.lit(longest))).alias("start")
-    ).select("doc_id", "start", F.least(F.lit(longest), F.col("tokens") - F.col("start")).alias("length"))
+    ).select("doc_id", "tokens", "start", F.least(F.lit(longest), F.col("tokens") - F.col("start")).alias("length"))
     total = sized.agg(F.sum(F.greatest(F.lit(1), F.ceil(F.col("tokens") / longest)))).first()[0] or 0
     shards = max(1, -(-total // SHARD_PIECES))
 
-    def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
-        home, offset, size = pack(rows["length"].tolist(), costs)
+    def pack_shard(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        home, offset, size = pack(rows["length"].to_pylist(), costs)
         home = np.array(home, np.int64)
-        return pd.DataFrame({
-            "doc_id": rows["doc_id"], "start": rows["start"], "length": rows["length"],
-            "sequence": rows["shard"].iloc[0] + shards * home,
-            "sequence_length": np.array(size, np.int64)[home], "offset": offset,
+        return pa.table({
+            "doc_id": rows["doc_id"], "start": rows["start"].cast("int64"), "length": rows["length"].cast("int64"),
+            "sequence": rows["shard"][0].as_py() + shards * home,
+            "sequence_length": np.array(size, np.int64)[home], "offset": np.array(offset, np.int64),
         })
 
     kind = docs.schema[doc_id].dataType.simpleString()
+    # Texts without an id are dealt out by their length, or they would all share a shard.
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("tokens"))
     return (
-        pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
+        pieces.select("doc_id", "start", "length", F.pmod(F.xxhash64("doc_id", "start", unnamed), F.lit(shards)).alias("shard"))
         .groupBy("shard")
-        .applyInPandas(pack_shard, f"doc_id {kind}, start long, length long, sequence long, sequence_length long, offset long")
+        .applyInArrow(pack_shard, f"doc_id {kind}, start long, length long, sequence long, sequence_length long, offset long")
     )
