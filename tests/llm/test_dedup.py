@@ -17,6 +17,13 @@ def test_later_passages_of_three_lines_go(documents):
     assert got == {1: f"a\n{passage}\nb", 2: "four", 3: "one\ntwo", 4: None, 5: "", None: passage, 6: "x", 7: "\n\n\n\n", 8: "q"}
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(documents):
+    rows = [(1, "one\ntwo\nthree"), (2, "one\ntwo\nthree\nfour"), (2, "five\nsix\nseven\neight"), (2, "five\nsix\nseven\nnine")]
+    got = sorted(r["text"] for r in drop_repeated_lines(documents(rows)).collect())
+    rest = [["eight", "five\nsix\nseven\nnine"], ["five\nsix\nseven\neight", "nine"]]
+    assert got in [sorted(["one\ntwo\nthree", "four", *r]) for r in rest]
+
+
 def test_empty_table(documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
