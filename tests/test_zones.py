@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from zonecast.operators import zones as Z
@@ -22,3 +24,14 @@ def test_fitted_zones_are_the_means_of_separate_groups(spark):
     centres, report = Z.fit_zones(spark.createDataFrame(rows, "pick_lat DOUBLE, pick_lng DOUBLE"), k=3)
     assert [(c.zone, round(c.lat, 6), round(c.lng, 6)) for c in centres] == [(0, 1.0, 2.0), (1, 20.0, 40.0), (2, 40.0, 80.0)]
     assert [r.bookings for r in report.orderBy("pickup_cluster").collect()] == [3, 3, 4]
+
+
+def test_the_sweep_reports_the_best_of_several_fits(spark):
+    rng = random.Random(1)
+    points = spark.createDataFrame([(rng.random(), rng.random()) for _ in range(80)], "pick_lat DOUBLE, pick_lng DOUBLE").coalesce(1)
+    single, best = (
+        Z.zone_spacing(Z.centres_frame(spark, Z.fit_kmeans_centres(points, 9, 0, starts=n))).first().min_miles
+        for n in (1, Z.ZONE_FIT_STARTS)
+    )
+    assert single != pytest.approx(best)
+    assert Z.zone_sweep(points, ks=(9,)).first().min_miles == pytest.approx(best)
