@@ -120,4 +120,5 @@ def test_classifiers_on_held_out_texts(spark, documents):
     good = quality.fit_quality(loud[:200])
     scores = good.score([t for t, _ in loud[200:]])
     assert sum((s >= 0.5) == bool(y) for s, (_, y) in zip(scores, loud[200:], strict=True)) > 97
-    assert len(quality.fit_quality([]).score(["a", ""])) == 2 and toxicity.fit_toxicity([]).score([9, 9]) < 1e-9
+    assert good.score(["", "a"]).tolist() == [sum(y for _, y in loud[:200]) / 200] * 2
+    assert quality.fit_quality([]).score(["a", ""]).tolist() == [1, 1] and toxicity.fit_toxicity([]).score([9, 9]) < 1e-9

@@ -54,7 +54,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """The projection of weighted terms, the labelled latent vectors and their votes."""
+    """The projection of weighted terms, the labelled latent vectors and their votes.
+
+    A text that is like no labelled one, such as an empty text, gets the share of
+    good texts in the sample.
+    """
 
     projection: np.ndarray
     vectors: np.ndarray
@@ -72,8 +76,10 @@ class QualityModel:
             close = self.latent(texts[at : at + BLOCK]) @ self.vectors.T
             k = min(NEIGHBOURS, close.shape[1])
             near = np.argpartition(-close, k - 1, axis=1)[:, :k]
-            force = np.maximum(np.take_along_axis(close, near, axis=1), 1e-6) ** 8
-            out.append((force * self.votes[near]).sum(axis=1) / force.sum(axis=1))
+            force = np.maximum(np.take_along_axis(close, near, axis=1), 0).astype(np.float64) ** 8
+            total = force.sum(axis=1)
+            vote = (force * self.votes[near]).sum(axis=1) / np.where(total > 0, total, 1)
+            out.append(np.where(total > 0, vote, self.votes.mean()))
         return np.clip(np.concatenate(out), 0.0, 1.0)
 
 

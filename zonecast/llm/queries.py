@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import byte_bpe, corpus, language_model, packing, quality, simhash, toxicity, vector_search
+from zonecast.llm import byte_bpe, corpus, filter_audit, language_id, language_model, packing, quality, simhash, toxicity
+from zonecast.llm import vector_search
 from zonecast.llm.line_dedup import drop_repeated_lines
+from zonecast.sources.tables import table_path
 
 #: Fold that classifiers never learn from, of so many.
 HELD_OUT, FOLDS = 1, 3
@@ -115,3 +117,20 @@ def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_column(spark, F.col("ids"), tokens), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, from a network that never learns from every fourth one."""
+    docs = corpus.read(spark, data_dir, "documents")
+    held_out = corpus.fold(F.col("doc_id"), 4) == 2
+    model = language_id.fit_language_model(language_id.labelled_windows(docs.where(~held_out)))
+    found = docs.select(
+        "doc_id", held_out.alias("held_out"), language_id.predicted_language(spark, F.col("text"), model).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in every order of the filters."""
+    labels = corpus.read(spark, data_dir, "labels")
+    return filter_audit.audit_orders(filter_audit.mask_counters(spark, table_path(data_dir, "documents"), labels))
