@@ -21,6 +21,7 @@ def test_equals_brute_force_with_ties_and_copies(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", 10)
     monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 4)
     monkeypatch.setattr(hard_negatives, "PIVOTS", 6)
+    monkeypatch.setattr(hard_negatives, "TOGETHER", 3)
     rng = random.Random(4)
     centres = [[rng.randint(-40, 40) for _ in range(5)] for _ in range(8)]
     rows = [(i, rng.randint(0, 2), [c + rng.randint(-4, 4) for c in rng.choice(centres)]) for i in range(300)]
@@ -35,7 +36,7 @@ def test_tree_covers_every_row_once_within_its_radii():
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (3000, 3))
     tree = hard_negatives.CoverTree(vectors)
-    below = lambda n: np.concatenate([below(c) for c in tree.children[n]]) if tree.rows[n] is None else tree.rows[n]
+    below = lambda n: np.concatenate([below(c) for c in tree.children[n]]) if tree.rows[n] is None else tree.order[tree.rows[n]]
     assert sorted(below(0)) == list(range(3000)) and len(tree.centres) > 30
     for node, radius in enumerate(tree.radii):
         apart = np.linalg.norm(vectors[below(node)] - vectors[tree.centres[node]], axis=1)

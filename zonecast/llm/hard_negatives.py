@@ -33,13 +33,20 @@ SAMPLE, PIVOTS = 1_024, 32
 BLOCK_ROWS, ANCHOR_ROWS = 4_096, 16_384
 #: How much smaller the covering radius is on each level, and candidates that need no further level.
 STEP, LEAF_ROWS = 1.3, 64
+#: Anchors whose scores in a leaf are computed together when the first of them gets there.
+TOGETHER = 128
+#: Fitting rows of one leaf from which on only the best for each window are looked at one by one.
+MANY = 50
 
 LEAST, MOST = -(2**62), 2**62
 _ANCHOR = "id long, label long, vector array<long>, lows array<long>, highs array<long>, block long"
 
 
 class CoverTree:
-    """Candidates in nested balls: on each level, centres are further apart than the radius that covers their points."""
+    """Candidates in nested balls: on each level, centres are further apart than the radius that covers their points.
+
+    ``order`` lists the rows leaf by leaf; a leaf's entry in ``rows`` is its span of that list.
+    """
 
     def __init__(self, vectors: np.ndarray):
         norms = (vectors.astype(np.float64) ** 2).sum(axis=1)
@@ -47,7 +54,8 @@ class CoverTree:
         self.centres: list[int] = []
         self.radii: list[float] = []
         self.children: list[list[int]] = []
-        self.rows: list[np.ndarray | None] = []
+        self.rows: list[slice | None] = []
+        leaves, placed = [], 0
         stack = [(np.arange(len(points)), np.inf, None)] if len(points) else []
         while stack:
             rows, reach, parent = stack.pop()
@@ -62,9 +70,11 @@ class CoverTree:
             reach = min(reach, radius) / STEP
             parts = self._cover(points, rows, apart, reach) if len(rows) > LEAF_ROWS and radius > 0 else None
             if parts is None:
-                self.rows[node] = np.sort(rows)
+                leaves.append(np.sort(rows))
+                self.rows[node] = slice(placed, placed := placed + len(rows))
             else:
                 stack.extend((part, reach, node) for part in parts)
+        self.order = np.concatenate(leaves) if leaves else np.zeros(0, np.int64)
 
     @staticmethod
     def _cover(points: np.ndarray, rows: np.ndarray, apart: np.ndarray, reach: float) -> list[np.ndarray] | None:
@@ -91,8 +101,6 @@ def search_block(anchors: pd.DataFrame, candidates: pd.DataFrame, k: int, same_l
     """The k best candidates for each anchor and window: (anchor, window, id, score)."""
     found = []
     if len(anchors) and len(candidates):
-        # In order of id, so that the first of equal scores has the smallest one.
-        candidates = candidates.sort_values("id", ignore_index=True)
         ids, labels, vectors = candidates["id"].to_numpy(), candidates["label"].to_numpy(), _matrix(candidates["vector"])
         tree = CoverTree(vectors)
         asked = _matrix(anchors["vector"], vectors.shape[1])
@@ -101,10 +109,13 @@ def search_block(anchors: pd.DataFrame, candidates: pd.DataFrame, k: int, same_l
         if most < 2.0**53:  # sums are exact in floating point, which is faster
             asked, vectors = asked.astype(np.float64), vectors.astype(np.float64)
         middle = (asked @ vectors[tree.centres].T).astype(np.float64)
+        ids, labels, vectors = ids[tree.order], labels[tree.order], vectors[tree.order]
         swing = np.linalg.norm(asked.astype(np.float64), axis=1)[:, None] * np.array(tree.radii)
         for a, (anchor, label, lows, highs) in enumerate(
             zip(*(anchors[c] for c in ("id", "label", "lows", "highs")), strict=True)
         ):
+            if a % TOGETHER == 0:
+                leaves = {}
             low, high = (middle[a] - swing[a]).tolist(), (middle[a] + swing[a]).tolist()
             highs = [int(x) for x in highs]
             least, best = [int(x) for x in lows], [[] for _ in lows]
@@ -117,16 +128,25 @@ def search_block(anchors: pd.DataFrame, candidates: pd.DataFrame, k: int, same_l
                     for child in tree.children[node]:
                         heapq.heappush(heap, (-high[child], child))
                     continue
-                rows = tree.rows[node]
-                rows = rows[((labels[rows] == label) == same_label) & (ids[rows] != anchor)]
-                got = (vectors[rows] @ asked[a]).astype(np.int64)
+                span = tree.rows[node]
+                if node not in leaves:
+                    leaves[node] = asked[a - a % TOGETHER :][:TOGETHER] @ vectors[span].T
+                got = leaves[node][a % TOGETHER]
+                fits = np.flatnonzero((got >= min(least)) & (got <= max(highs)))
+                rows = fits + span.start
+                fits = fits[((labels[rows] == label) == same_label) & (ids[rows] != anchor)]
+                if not len(fits):
+                    continue
+                loss, own = -got[fits].astype(np.int64), ids[fits + span.start]
+                if len(fits) > MANY:  # such as copies of one vector
+                    inside = [np.flatnonzero((loss <= -a) & (loss >= -b)) for a, b in zip(least, highs, strict=True)]
+                    first = np.unique(np.concatenate([i[np.lexsort((own[i], loss[i]))[:k]] for i in inside]))
+                    loss, own = loss[first], own[first]
+                pairs = list(zip(loss.tolist(), own.tolist(), strict=True))
                 for w, most in enumerate(highs):
-                    fits = np.flatnonzero((got >= least[w]) & (got <= most))
-                    if len(fits):
-                        fits = fits[np.argsort(-got[fits], kind="stable")[:k]]
-                        best[w] = sorted(best[w] + list(zip(-got[fits], ids[rows[fits]], strict=True)))[:k]
-                        if len(best[w]) == k:
-                            least[w] = max(least[w], -best[w][-1][0])
+                    best[w] = sorted(best[w] + [p for p in pairs if least[w] <= -p[0] <= most])[:k]
+                    if len(best[w]) == k:
+                        least[w] = max(least[w], -best[w][-1][0])
             found += [(anchor, w, i, -s) for w, rows in enumerate(best) for s, i in rows]
     return pd.DataFrame(found, columns=["anchor", "window", "id", "score"], dtype="int64")
 
