@@ -53,18 +53,3 @@ def test_least_squares_finds_an_exact_plane(spark):
     train = spark.createDataFrame(rows, "hour INT, mins INT, request_count INT")
     terms = dict(M.linear_terms(M.fit_linear(train, ["hour", "mins"]), ["hour", "mins"]))
     assert terms == pytest.approx({"intercept": 2, "hour": 3, "mins": -1})
-
-
-def test_the_best_round_is_the_last_minimum_before_patience_runs_out():
-    curve = [5.0, 4.0, 4.5, 4.2, 3.0]
-    assert M.best_round(curve, 2) == 2 and M.best_round(curve, 3) == 5
-
-
-def test_trees_tell_every_zone_apart(spark):
-    # More zones than the usual number of bins; odd zones are busy.
-    rows = [(z, 0, 0, 4, 2, 0, 10 * (z % 2)) for z in range(80) for _ in range(2)]
-    columns = "pickup_cluster INT, mins INT, hour INT, month INT, quarter INT, dayofweek INT, request_count INT"
-    train = spark.createDataFrame(rows, columns)
-    assert M.bins_for(train) == 80 and M.bins_for(train.limit(4)) == M.LEAST_BINS
-    fit = M.fit_boosted(train, train, M.features_of("calendar"), M.BoostedRun("small", "calendar", 2, 1, max_depth=3))
-    assert len(fit.curve) == fit.best_round <= 2
