@@ -39,17 +39,19 @@ class BatchTable:
             out = rows.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             stages.write_attempt(self._batch_dir(batch_id), out)
 
-    def read(self) -> DataFrame:
-        """Every complete batch, with the batch id in ``_batch``."""
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    def _ids(self) -> list[int]:
         root, fs = stages.hadoop_path(self.spark, self.folder)
-        paths = []
-        if fs.exists(root):
-            for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-                if status.isDirectory() and status.getPath().getName().startswith("batch="):
-                    done = stages.complete_attempt(self.spark, f"{self.folder}/{status.getPath().getName()}")
-                    if done is not None:
-                        paths.append(done)
+        names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+        return sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+
+    def complete_ids(self) -> list[int]:
+        return [i for i in self._ids() if self.is_complete(i)]
+
+    def read(self, after: int = -1, last: int | None = None) -> DataFrame:
+        """Every complete batch, with the batch id in ``_batch``; only those after ``after`` and up to ``last``, if given."""
+        full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        wanted = [i for i in self._ids() if i > after and (last is None or i <= last)]
+        paths = [p for i in wanted if (p := stages.complete_attempt(self.spark, self._batch_dir(i))) is not None]
         if not paths:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(*paths)
