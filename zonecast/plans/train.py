@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import forecast as FC
+from zonecast.operators import forests as R
 from zonecast.operators import grid as G
 from zonecast.operators import models as M
 from zonecast.operators import trees as B
@@ -31,6 +32,7 @@ RUNS = (
     B.BoostedRun("lag", "lag", 600, 30),
     B.BoostedRun("full", "full", 1500, 20),
 )
+FORESTS = (R.ForestRun("calendar", "calendar", 300, 42), R.ForestRun("lag", "lag", 500, 0))
 #: The runs that forecasts use.
 FORECASTERS = ("calendar", "full")
 HISTORY = ("booking_requests", "pickup_zones")
@@ -147,6 +149,44 @@ def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "run STRING, feature STRING, splits BIGINT, rank INT")
 
 
+def _forests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[R.ForestRun, DataFrame]]:
+    """Model rows of the fixed-zone grid and each forest's trees; grows those that no earlier job finished."""
+    folder, rows = _trained(spark, data_dir, ())
+    train, _ = _parts(rows)
+    grow = lambda run: R.fit_forest(spark, train, M.features_of(run.feature_set), run, f"{folder}/forest-{run.name}")
+    return rows, {run: grow(run) for run in FORESTS}
+
+
+def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and errors of the two random forests."""
+    rows, forests = _forests(spark, data_dir)
+    out = []
+    for run, trees in forests.items():
+        e = R.errors_by_split(trees, rows, M.features_of(run.feature_set))
+        out.append((run.name, trees.count(), e["train"], e["test"]))
+    return spark.createDataFrame(out, "run STRING, trees INT, rmse_train DOUBLE, rmse_test DOUBLE")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the squared error each feature's splits remove in the random forests, ranked."""
+    out = []
+    for run, trees in _forests(spark, data_dir)[1].items():
+        shares = R.importances(trees, M.features_of(run.feature_set))
+        ranked = sorted(shares.items(), key=lambda s: (-s[1], s[0]))
+        out += [(run.name, name, share, i + 1) for i, (name, share) in enumerate(ranked)]
+    return spark.createDataFrame(out, "run STRING, feature STRING, importance DOUBLE, rank INT")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test error of the linear, forest and boosted models on the same rows, side by side."""
+    _, rows = _trained(spark, data_dir, ())
+    linear = M.error_row(M.predict(M.fit_linear(_parts(rows)[0], M.features_of("calendar")), rows))
+    out = [("linear", "calendar", linear["rmse_train"], linear["rmse_test"])]
+    for model, report in (("forest", fit_forest), ("boosted", fit_boosted)):
+        out += [(model, r["run"], r["rmse_train"], r["rmse_test"]) for r in report(spark, data_dir).collect()]
+    return spark.createDataFrame(out, "model STRING, feature_set STRING, rmse_train DOUBLE, rmse_test DOUBLE")
+
+
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the calendar and the full model anew, put them in place of earlier ones and report their errors."""
     folder, rows = _trained(spark, data_dir, FORECASTERS, anew=True)
