@@ -16,8 +16,10 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -286,26 +288,29 @@ def score_texts(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str =
             for a in answers.to_pylist()
         }
         contexts, n = _contexts(texts)
-        order = np.argsort(contexts)
-        contexts = contexts[order]
-        first = _starts(contexts)
-        part, value = _part_of(contexts[first], parts), np.zeros(len(first))
+        # Answers follow the order of the distinct contexts, which are far fewer than the places they occur at.
+        at, distinct = pd.factorize(contexts)
+        order = np.argsort(distinct)
+        part, value = _part_of(distinct[order], parts), np.zeros(len(order))
         for p in np.unique(part).tolist():
-            value[part == p] = known[0, p]
-        by_place = np.empty(len(contexts))
-        by_place[order] = np.repeat(value, np.diff(np.r_[first, len(contexts)]))
+            value[order[part == p]] = known[0, p]
+        by_place = value[at]
         split = [t.split() for t in texts]
-        times: dict[bytes, float] = {}
-        for p, own in _words_by_part(list({w for t in split for w in t}), parts).items():
-            times.update(zip(own, known[1, p].tolist(), strict=True))
-        whole = tokens + distinct_words + 1
-        logs = {w: math.log10((c + 1) / whole) for w, c in times.items()}
-        end = math.log10((ends + 1) / whole)
+        # Every text's words, then its end, as places in one list of corpus counts that begins with the end's.
+        place, times = {None: 0}, [np.array([ends], np.float64)]
+        for p, own in _words_by_part(list(set(chain.from_iterable(split))), parts).items():
+            place.update(zip(own, range(len(place), len(place) + len(own)), strict=True))
+            times.append(known[1, p])
+        times = np.concatenate(times)
+        logs = np.log10((times + 1) / (tokens + distinct_words + 1))
+        n_tokens = np.array([len(t) + 1 for t in split], np.int64)
+        first = np.cumsum(n_tokens) - n_tokens
+        words = np.fromiter(map(place.__getitem__, chain.from_iterable(chain(t, (None,)) for t in split)), np.int64, n_tokens.sum())
         return pa.table({
-            "doc": table.column("doc"), "n_tokens": pa.array([len(t) + 1 for t in split], pa.int64()),
-            "n_known": pa.array([sum(times[w] > 0 for w in t) + (ends > 0) for t in split], pa.int64()),
+            "doc": table.column("doc"), "n_tokens": n_tokens,
+            "n_known": np.add.reduceat((times > 0).astype(np.int64)[words], first),
             "train_tokens": pa.array([tokens] * len(split), pa.int64()),
-            "base_score": [math.fsum(map(logs.__getitem__, t)) + end for t in split],
+            "base_score": np.add.reduceat(logs[words], first),
             "score": np.add.reduceat(by_place, np.cumsum(n) - n),
         })
 
