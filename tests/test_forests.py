@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecast.operators import forests
 from zonecast.operators.trees import Share
+from zonecast.plans import train as jobs
 from zonecast.sources import stages
 
 RUN = forests.ForestRun("small", "small", 12, 7)
@@ -98,3 +100,22 @@ def test_every_share_of_the_rows_gets_trees(spark, scratch, monkeypatch):
     trees = _fit(spark, rows, scratch)
     own = rows.where("split = 'train'").groupBy("a", "b", "c", "request_count").agg(F.count(F.lit(1))).count()
     assert trees.count() == -(-own // 40) * forests.TASK_TREES > RUN.trees
+
+
+def test_models_side_by_side(spark, scratch, monkeypatch):
+    """Small settings on small rows: six runs, the linear one as in the report on lag features."""
+    features = jobs.M.features_of("full")
+    made = [F.pmod(F.xxhash64("id", F.lit(c)), F.lit(5)).cast("int").alias(c) for c in features]
+    split = F.when(F.col("id") % 4 == 0, "test").otherwise("train").alias("split")
+    rows = spark.range(400).select(*made, split).withColumn("request_count", F.col("hour") + F.col("lag_1"))
+    monkeypatch.setattr(jobs, "model_rows", lambda spark, data_dir, out: jobs.clean_plan.write_table(rows, f"{out}/model_rows"))
+    monkeypatch.setattr(jobs, "FORESTS", tuple(replace(f, trees=2, depth=4) for f in jobs.FORESTS))
+    monkeypatch.setattr(jobs, "RUNS", tuple(replace(r, max_rounds=2) for r in jobs.RUNS))
+    monkeypatch.setattr(jobs.outputs, "home", lambda *args: scratch)
+    got = {(r["model"], r["feature_set"]): r for r in jobs.compare_models(spark, "").collect()}
+    assert list(got) == [
+        ("linear", "calendar"), ("forest", "calendar"), ("forest", "lag"), ("boosted", "calendar"), ("boosted", "lag"), ("boosted", "full")
+    ]
+    assert got["linear", "calendar"]["rmse_test"] == pytest.approx(jobs.lag_feature_gain(spark, "").first()["rmse_test"])
+    ranked = jobs.feature_importance(spark, "").where("run = 'lag'").orderBy("rank").collect()
+    assert {r["feature"] for r in ranked[:2]} == {"hour", "lag_1"} and sum(r["importance"] for r in ranked) == pytest.approx(1)
