@@ -6,7 +6,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from zonecast.llm import byte_bpe, chat, language_model, packing, quality, span_hashes, toxicity
+from zonecast.llm import byte_bpe, chat, corpus, language_model, packing, quality, span_hashes, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +122,26 @@ def test_classifiers_on_held_out_texts(spark, documents):
     assert sum((s >= 0.5) == bool(y) for s, (_, y) in zip(scores, loud[200:], strict=True)) > 97
     assert good.score(["", "a"]).tolist() == [sum(y for _, y in loud[:200]) / 200] * 2
     assert quality.fit_quality([]).score(["a", ""]).tolist() == [1, 1] and toxicity.fit_toxicity([]).score([9, 9]) < 1e-9
+
+
+def test_toxic_word_beginnings_are_told_from_their_halves():
+    """Made-up syllables: a toxic text holds words that begin with one pair, whose halves are common everywhere."""
+    rng = random.Random(12)
+    ends = ["lich", "keit", "ung", "ver", "ber", "tzt", "pfa", "ein", "zu", "auf"]
+
+    def text(toxic):
+        words = ["".join(rng.choices(["ach", *ends], k=rng.randint(1, 3))) for _ in range(80)]
+        words = [w for w in words if not w.startswith("achlich")]
+        return " ".join(words + ["achlich" + rng.choice(ends) for _ in range(4 * toxic)])
+
+    model = toxicity.fit_toxicity([(text(k % 2), k % 2) for k in range(400)])
+    gains = toxicity._Gains(model.dictionaries)
+    assert sum((model.score(gains.of(text(k % 2))) >= 0.7) == bool(k % 2) for k in range(200)) >= 190
+
+
+def test_labelled_sample_takes_a_piece_of_a_long_text(spark, documents):
+    long = "".join(f"w{i} " for i in range(5000))
+    rows = documents([(1, long), (2, "short é"), (3, None), (4, ""), (5, "no label")])
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0), (5, None)], "doc_id long, toxic int")
+    got = {y: t for t, y in corpus.labelled_sample(rows, labels, "toxic", text_bytes=400)}
+    assert got[0] == "short é" and len(got[1]) == 100 and got[1] in long and set(got) == {0, 1}

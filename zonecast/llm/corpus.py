@@ -10,7 +10,7 @@ from zonecast.sources.workspace import run_folder
 
 #: Labelled rows per class that a classifier is fitted on, at most.
 SAMPLE_PER_CLASS = 3000
-#: Longest text, in bytes, that enters such a sample. Scoring has no such bound.
+#: Bytes of a text that enter such a sample, at most. Scoring has no such bound.
 SAMPLE_TEXT_BYTES = 32_768
 
 
@@ -43,18 +43,23 @@ def labelled_sample(
 ) -> list[tuple[str, int]]:
     """Texts with their 0/1 label, at most ``per_class`` of each, for fitting a classifier.
 
-    Rows without a label, without a text or with a text over ``text_bytes``
-    are left out.  The choice follows a hash of the id, so it is the same in
-    every run.  Both bounds together cap what reaches the driver.
+    Rows without a label or a text are left out.  Of a text over ``text_bytes``
+    a piece enters, taken from a place that depends on its id, so that long
+    texts teach as well.  The choice follows a hash of the id, so it is the same
+    in every run.  Both bounds together cap what reaches the driver.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("y"))
     chosen = None
     for y in (0, 1):
         part = known.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         chosen = part if chosen is None else chosen.unionByName(part)
+    # No character takes more than four bytes.
+    piece = text_bytes // 4
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - piece, F.lit(0)) + 1).cast("int") + 1
+    taught = F.when(F.octet_length("text") <= text_bytes, F.col("text")).otherwise(F.substring("text", start, F.lit(piece)))
     rows = (
-        docs.select("doc_id", "text")
-        .where(F.octet_length("text").between(1, text_bytes))
+        docs.where(F.octet_length("text") > 0)
+        .select("doc_id", taught.alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .select("text", "y", F.xxhash64("doc_id").alias("h"))
         .limit(2 * per_class)

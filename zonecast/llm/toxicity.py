@@ -23,14 +23,19 @@ import zstandard
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-#: Bytes of a passage piece; also the shortest match that zstandard may use.
-PIECE = 5
+#: Bytes of a passage piece, and the shortest match that zstandard may use.
+PIECE, MIN_MATCH = 7, 6
+#: Blanks on both sides of a word, so that its first or last five letters make a piece of their own.
+EDGE = b"  "
+#: A piece belongs to a class only if chance explains its count there this badly (see ``_surprise``):
+#: long pieces are so many that some turn up in a few texts of one class by accident.
+LEAST_SURPRISE = 8.0
 #: A window is one word; longer runs without white space are cut to this many bytes.
 WINDOW_BYTES = 64
 #: Window gains that a worker remembers; the memory is emptied when full.
 REMEMBERED = 1_000_000
 #: Windows that save this many bytes or more count alike; those that save fewer than the latter don't count.
-MOST_GAIN, LEAST_GAIN = 10, 4
+MOST_GAIN, LEAST_GAIN = 10, 1
 #: How many ordinary texts each labelled ordinary text stands for in the
 #: calibration: the sample holds both classes in like numbers, a corpus doesn't.
 ORDINARY_WEIGHT = 4
@@ -54,7 +59,7 @@ def windows(text: str) -> list[bytes]:
 
 
 def _pieces(word: bytes) -> list[bytes]:
-    padded = b" " + word + b" "
+    padded = EDGE + word + EDGE
     return [padded[i : i + PIECE] for i in range(len(padded) - PIECE + 1)]
 
 
@@ -66,6 +71,11 @@ def _shares(texts: list[list[bytes]], pieces: dict[bytes, list[bytes]]) -> Count
     return seen
 
 
+def _surprise(count: int, expected: float) -> float:
+    """How unlikely it is that chance alone gives this count: the Poisson log likelihood ratio."""
+    return count * math.log(count / expected) - (count - expected)
+
+
 def _passages(words: set[bytes], weight: dict[bytes, float], pieces: dict, size: int) -> list[bytes]:
     """Passages that cover the heaviest pieces, heaviest first, up to ``size`` bytes."""
 
@@ -86,7 +96,7 @@ def _passages(words: set[bytes], weight: dict[bytes, float], pieces: dict, size:
             heapq.heappush(heap, (-value, word))
             continue
         places = [i for i, p in enumerate(pieces[word]) if p in weight]
-        out.append((b" " + word + b" ")[places[0] : places[-1] + PIECE])
+        out.append((EDGE + word + EDGE)[places[0] : places[-1] + PIECE])
         size -= len(out[-1])
         covered.update(pieces[word])
     return out
@@ -101,18 +111,19 @@ def build_dictionaries(ordinary: list[str], toxic: list[str]) -> tuple[bytes, by
     own = []
     for k in (0, 1):
         n, m = max(1, len(texts[k])), max(1, len(texts[1 - k]))
-        weight = {
-            p: c / n
-            for p, c in seen[k].items()
-            if c >= max(3, n / 200) and c / n >= 8 * (seen[1 - k].get(p, 0) + 0.5) / m
-        }
+        weight = {}
+        for piece, count in seen[k].items():
+            other = seen[1 - k].get(piece, 0)
+            usual = count / n >= 8 * (other + 0.5) / m
+            if usual and _surprise(count, (count + other) * n / (n + m)) >= LEAST_SURPRISE:
+                weight[piece] = count / n
         own.append(b"".join(reversed(_passages(set(words[k]), weight, pieces, 8192))))
     both = Counter({w: min(words[0][w], words[1][w]) * len(w) for w in words[0] if w in words[1]})
     common, size = [], 2048
     for word, _ in sorted(both.items(), key=lambda x: (-x[1], x[0])):
         if size <= 0:
             break
-        common.append(b" " + word + b" ")
+        common.append(EDGE + word + EDGE)
         size -= len(common[-1])
     tail = b"".join(reversed(common)) + _LEAD
     return own[0] + tail, own[1] + tail
@@ -123,7 +134,7 @@ class _Gains:
 
     def __init__(self, dictionaries: tuple[bytes, bytes]):
         settings = zstandard.ZstdCompressionParameters(
-            window_log=15, chain_log=13, hash_log=13, search_log=4, min_match=PIECE, target_length=64,
+            window_log=15, chain_log=13, hash_log=13, search_log=4, min_match=MIN_MATCH, target_length=64,
             strategy=zstandard.STRATEGY_LAZY2, write_content_size=0, write_checksum=0,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         )
@@ -142,7 +153,7 @@ class _Gains:
         for window in windows(text):
             gain = known.get(window)
             if gain is None:
-                framed = _LEAD + b" " + window + b" " + _TAIL
+                framed = _LEAD + EDGE + window + EDGE + _TAIL
                 gain = known[window] = len(ordinary(framed)) - len(toxic(framed))
             out.append(gain)
         return out
