@@ -5,14 +5,15 @@ Vincenty's inverse formula (T. Vincenty, Survey Review 23(176), 1975) as a
 short chain of projections.  Each iteration is its own projection over
 named columns, so no expression is repeated inside another, and the result
 goes through a one-element ``explode`` so that a later filter on the
-distance is not inlined back into the trigonometry below it.  A pair where
-the iteration has not settled after the last step (nearly antipodal points)
-gets a null distance.
+distance is not inlined back into the trigonometry below it.  Where the
+iteration has not settled after the last step (nearly antipodal points), the
+same equation is solved by halving an interval instead.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ SPACING_METRES_PER_MILE = 1609.34
 
 VINCENTY_ITERATIONS = 10
 _TOLERANCE = 1e-12
+# Halvings of a half turn that leave less than rounding can show.
+_HALVINGS = 60
+# Points exactly opposite in latitude have no single shortest way; moving one by
+# this angle, under a millimetre, settles which way is taken.
+_NUDGE = 1e-10
 
 
 def _valid_lat(c: Column) -> Column:
@@ -40,6 +46,44 @@ def _valid_lng(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(math.inf))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _longitude_from_half_turn(lng: Column, su1: Column, cu1: Column, su2: Column, cu2: Column) -> Column:
+    """Longitude difference on the auxiliary sphere for a difference of ``lng`` on the ellipsoid.
+
+    The one falls steadily as the other does, so halving always finds it.  The
+    search runs over what is missing to a half turn, which stays exact near zero.
+    """
+    f = WGS84_F
+
+    def ellipsoidal(gap: Column) -> Column:
+        across = cu1 * cu2 * F.sin(gap)
+        along = cu1 * su2 + su1 * cu2 - 2 * su1 * cu2 * F.pow(F.sin(gap / 2), 2)
+        cos_sigma = su1 * su2 - cu1 * cu2 * F.cos(gap)
+        sin_sigma = F.sqrt(F.pow(cu2 * F.sin(gap), 2) + F.pow(along, 2))
+
+        def less(ss: Column, cs: Column, sa: Column, c2a: Column) -> Column:
+            c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+            middle = F.when(c2a > 0, cs - 2 * su1 * su2 / c2a).otherwise(0.0)
+            bend = _let(middle, lambda m: ss * (m + c * cs * (2 * m * m - 1)))
+            return math.pi - gap - (1 - c) * f * sa * (F.atan2(ss, cs) + c * bend)
+
+        return _let(sin_sigma, lambda ss: _let(cos_sigma, lambda cs: _let(
+            F.when(ss > 0, across / ss).otherwise(0.0), lambda sa: _let(1 - sa * sa, lambda c2a: less(ss, cs, sa, c2a))
+        )))
+
+    def halve(ends: Column, _: Column) -> Column:
+        return _let((ends["low"] + ends["high"]) / 2, lambda gap: F.when(
+            ellipsoidal(gap) > F.abs(lng), F.struct(gap.alias("low"), ends["high"].alias("high"))
+        ).otherwise(F.struct(ends["low"].alias("low"), gap.alias("high"))))
+
+    ends = F.struct(F.lit(0.0).alias("low"), F.lit(math.pi).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), ends, halve, lambda e: math.pi - e["high"])
+
+
 def with_geodesic_metres(
     df: DataFrame,
     out: str,
@@ -62,6 +106,8 @@ def with_geodesic_metres(
         F.atan((1 - f) * F.tan(F.col(lat1) * rad)).alias("_v_u1"),
         F.atan((1 - f) * F.tan(F.col(lat2) * rad)).alias("_v_u2"),
     )
+    opposite = (F.abs("_v_L") > 3) & (F.abs(F.col("_v_u1") + F.col("_v_u2")) < _NUDGE)
+    stage = stage.withColumn("_v_u2", F.when(opposite, _NUDGE - F.col("_v_u1")).otherwise(F.col("_v_u2")))
     stage = stage.select(
         *keep, "_v_ok", "_v_L",
         F.sin("_v_u1").alias("_v_su1"), F.cos("_v_u1").alias("_v_cu1"),
@@ -115,13 +161,15 @@ def with_geodesic_metres(
             new_lam.alias("_v_lam"),
             F.abs(new_lam - F.col("_v_lam")).alias("_v_step"),
         )
-    stage = geometry(stage, ["_v_step"])
+    solved = _longitude_from_half_turn(*(F.col(c) for c in base[1:]))
+    unsettled = F.col("_v_ok") & ~(F.col("_v_step") < _TOLERANCE)
+    stage = geometry(stage.select(*keep, *base, F.when(unsettled, solved).otherwise(F.col("_v_lam")).alias("_v_lam")), [])
     a2, b2 = WGS84_A**2, WGS84_B**2
     u2 = F.col("_v_c2a") * ((a2 - b2) / b2)
     big_a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
     big_b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
     stage = stage.select(
-        *keep, "_v_ok", "_v_step", "_v_ss", "_v_cs", "_v_sigma", "_v_c2sm",
+        *keep, "_v_ok", "_v_ss", "_v_cs", "_v_sigma", "_v_c2sm",
         big_a.alias("_v_A"), big_b.alias("_v_B"),
     )
     bb, ss, cs, c2sm = F.col("_v_B"), F.col("_v_ss"), F.col("_v_cs"), F.col("_v_c2sm")
@@ -131,7 +179,7 @@ def with_geodesic_metres(
     )
     metres = F.when(~F.col("_v_ok"), F.lit(None).cast("double")).when(
         F.col("_v_ss") == 0, F.lit(0.0)
-    ).when(F.col("_v_step") < _TOLERANCE, WGS84_B * F.col("_v_A") * (F.col("_v_sigma") - delta))
+    ).otherwise(WGS84_B * F.col("_v_A") * (F.col("_v_sigma") - delta))
     stage = stage.select(*keep, metres.alias("_v_m"))
     # One-element explode: a later filter on the distance stays above it.
     return stage.select(*keep, F.explode(F.array("_v_m")).alias(out))
