@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from zonecast.operators import cleaning as C
-from zonecast.streaming import live, raw_dedup
+from zonecast.streaming import backfill, live, raw_dedup
 
 T0 = datetime(2024, 4, 1, 0, 0, 0)
 PICK = (12.97, 77.59)
@@ -90,6 +90,28 @@ def test_live_feed_keeps_earliest_copy_and_survives_restart(spark, scratch):
     assert gaps[6][1] is False
 
 
+def test_late_requests_are_folded_in_once_however_runs_fall(spark, scratch):
+    feed, kept = f"{scratch}/feed", ("events", "demand", "late")
+    far = (13.10, 77.70)
+    _publish(feed, 0, [_event(1, 5, 10), _event(2, 5, 95), _event(3, 7, 100, pick=far)], LIVE)
+    _publish(feed, 1, [_event(2, 5, 130), _event(4, 40, 119), _event(5, 9, 140, number="abc")], LIVE)
+    _publish(feed, 2, [_event(6, 1, 500), _event(7, 40, 501)], LIVE)
+    often, once = f"{scratch}/often", f"{scratch}/once"
+    for files in (1, 2):
+        out = often if files == 1 else once
+        result = live.run_live_feed(spark, feed, out, kept, _zones(spark), files_per_batch=files)
+        backfill.fold_late_requests(result, _zones(spark))
+    _publish(feed, 3, [_event(8, 2, 600), _event(6, 1, 601)], LIVE)
+    half = T0 + timedelta(minutes=30)
+    for out in (often, once):
+        result = live.run_live_feed(spark, feed, out, kept, _zones(spark))
+        for _ in range(2 if out == often else 1):
+            backfill.fold_late_requests(result, _zones(spark))
+        got = {(r.ts, r.pickup_cluster): (r.request_count, r.late_count) for r in backfill.complete_demand(result).collect()}
+        # On time: 1. Late: 2, 6 and 8 in the same slot and zone, 3 in another zone, 4 on time and 7 late in the next slot.
+        assert got == {(T0, 0): (4, 3), (T0, 1): (1, 1), (half, 0): (2, 1)}
+
+
 def test_late_event_changes_its_successor_gap(spark, scratch):
     feed, out = f"{scratch}/feed", f"{scratch}/out"
     _publish(feed, 0, [_event(1, 0, 1), _event(2, 20, 21)], LIVE)
