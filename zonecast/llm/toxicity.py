@@ -29,7 +29,7 @@ PIECE, MIN_MATCH = 7, 6
 EDGE = b"  "
 #: A piece belongs to a class only if chance explains its count there this badly (see ``_surprise``):
 #: long pieces are so many that some turn up in a few texts of one class by accident.
-LEAST_SURPRISE = 8.0
+LEAST_SURPRISE = 12.0
 #: A window is one word; longer runs without white space are cut to this many bytes.
 WINDOW_BYTES = 64
 #: Window gains that a worker remembers; the memory is emptied when full.
@@ -71,9 +71,13 @@ def _shares(texts: list[list[bytes]], pieces: dict[bytes, list[bytes]]) -> Count
     return seen
 
 
-def _surprise(count: int, expected: float) -> float:
-    """How unlikely it is that chance alone gives this count: the Poisson log likelihood ratio."""
-    return count * math.log(count / expected) - (count - expected)
+def _surprise(count: int, other: int, share: float) -> float:
+    """How badly chance explains that so many of a piece's texts are in a class that holds this share of all texts.
+
+    This is the log likelihood ratio of the observed split to the expected one.
+    """
+    both = count + other
+    return count * math.log(count / (both * share)) + (other * math.log(other / (both * (1 - share))) if other else 0.0)
 
 
 def _passages(words: set[bytes], weight: dict[bytes, float], pieces: dict, size: int) -> list[bytes]:
@@ -115,7 +119,7 @@ def build_dictionaries(ordinary: list[str], toxic: list[str]) -> tuple[bytes, by
         for piece, count in seen[k].items():
             other = seen[1 - k].get(piece, 0)
             usual = count / n >= 8 * (other + 0.5) / m
-            if usual and _surprise(count, (count + other) * n / (n + m)) >= LEAST_SURPRISE:
+            if usual and _surprise(count, other, n / (n + m)) >= LEAST_SURPRISE:
                 weight[piece] = count / n
         own.append(b"".join(reversed(_passages(set(words[k]), weight, pieces, 8192))))
     both = Counter({w: min(words[0][w], words[1][w]) * len(w) for w in words[0] if w in words[1]})
