@@ -35,3 +35,22 @@ def test_the_sweep_reports_the_best_of_several_fits(spark):
     )
     assert single != pytest.approx(best)
     assert Z.zone_sweep(points, ks=(9,)).first().min_miles == pytest.approx(best)
+
+
+def test_fits_of_several_sizes_share_their_passes(spark, monkeypatch):
+    monkeypatch.setattr(Z, "MOST_CELLS", 50)
+    rng = random.Random(3)
+    made = [(rng.gauss(13, 0.1), rng.gauss(77, 0.1)) for _ in range(600)]
+    points = spark.createDataFrame(made, "pick_lat DOUBLE, pick_lng DOUBLE").coalesce(2)
+    passes, one_pass = [], Z._means
+    monkeypatch.setattr(Z, "_means", lambda rows, fits: passes.append(set(fits)) or one_pass(rows, fits))
+    fits = Z.fit_kmeans(points, (4, 7), 0, starts=3)
+    assert passes[0] == {4, 7} and len(passes) <= 100
+    for k, centres in fits.items():
+        # Each centre is the mean of the points nearest to it, though the fit started from coarse cells.
+        own = {c.zone: [] for c in centres}
+        for at in made:
+            own[min(centres, key=lambda c: (at[0] - c.lat) ** 2 + (at[1] - c.lng) ** 2).zone].append(at)
+        assert len(centres) == k
+        for c in centres:
+            assert [sum(v) / len(v) for v in zip(*own[c.zone], strict=True)] == pytest.approx([c.lat, c.lng], abs=1e-6)
