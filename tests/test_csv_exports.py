@@ -1,6 +1,8 @@
 import gzip
 import os
 
+import pyarrow as pa
+
 from zonecast import schemas
 from zonecast.sources import csv_exports
 
@@ -37,3 +39,14 @@ def test_gzip_csv_round_trip_replaces_earlier_output(spark, scratch):
     back = csv_exports.read_gzip_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     assert all(n.endswith(".csv.gz") for n in os.listdir(path) if n.startswith("part-"))
+
+
+def test_long_files_are_read_piece_by_piece(monkeypatch):
+    monkeypatch.setattr(csv_exports, "LINES_AT_ONCE", 3)
+    text = b"head\r\n1\n\n caf\xc3\xa9 \n4\n5\n6"
+    files = pa.RecordBatch.from_pydict({"path": ["plain", "zipped", "empty"], "content": [text, gzip.compress(text), b""]})
+    pieces = list(csv_exports._numbered_lines([files]))
+    assert [p.num_rows for p in pieces] == [3, 3, 1] * 2
+    lines = ["head", "1", "", " caf\u00e9 ", "4", "5", "6"]
+    got = [(r["file"], r["line"], r["text"]) for p in pieces for r in p.to_pylist()]
+    assert got == [(f, i, t) for f in ("plain", "zipped") for i, t in enumerate(lines)]

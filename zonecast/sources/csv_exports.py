@@ -17,46 +17,46 @@ that is not a number go to a quarantine with file, line number and text.
 from __future__ import annotations
 
 import gzip
+import io
 import sys
+from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from zonecast import schemas
 
 # The inflating step runs on executors and travels by value, so workers need
-# only pandas and the standard library.
+# only pyarrow and the standard library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GZIP_MAGIC = b"\x1f\x8b"
+#: Lines of a file in memory at a time.
+LINES_AT_ONCE = 8_192
 
 
-@pandas_udf(T.ArrayType(T.StringType()))
-def _file_lines(content: pd.Series) -> pd.Series:
-    """Lines of each file's bytes, inflated first when they are gzip."""
-
-    def lines(b: bytes) -> list[str]:
-        raw = gzip.decompress(b) if b[:2] == _GZIP_MAGIC else b
-        text = raw.decode("utf-8")
-        out = text.split("\n")
-        if out and out[-1] == "":
-            out.pop()
-        return [s[:-1] if s.endswith("\r") else s for s in out]
-
-    return content.map(lines)
+def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of each file's bytes, inflated on the way when they are gzip; a few thousand are held at a time."""
+    for batch in batches:
+        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+            data = io.BufferedReader(pa.BufferReader(content.as_buffer()))
+            if data.peek(2)[:2] == _GZIP_MAGIC:
+                data = gzip.GzipFile(fileobj=data)
+            text, line = io.TextIOWrapper(data, "utf-8", newline="\n"), 0
+            while own := [t.removesuffix("\n").removesuffix("\r") for t in islice(text, LINES_AT_ONCE)]:
+                numbers = pa.array(range(line, line + len(own)), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(own)), numbers, pa.array(own)], ["file", "line", "text"])
+                line += len(own)
 
 
 def read_export_lines(spark: SparkSession, path: str, glob: str = "*.csv*") -> DataFrame:
     """One row per line of every export file: file, line (0 is the header), text."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    return files.select(
-        F.col("path").alias("file"),
-        F.posexplode(_file_lines(F.col("content"))).alias("line", "text"),
-    )
+    return files.select("path", "content").mapInArrow(_numbered_lines, "file string, line int, text string")
 
 
 def _unquoted_commas(text):
