@@ -53,3 +53,11 @@ def test_distance_is_null_only_without_valid_coordinates(spark):
     ).selectExpr("*", "10D as lat2", "20D as lng2")
     got = [r["m"] for r in geodesy.with_geodesic_metres(rows, "m", "lat", "lng", "lat2", "lng2").collect()]
     assert got == [None] * 4 + [0.0]
+
+
+def test_the_plan_of_a_distance_stays_small_enough_to_be_compiled(spark):
+    rows = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
+    far = geodesy.with_trip_km(rows, "km", "a", "b", "c", "d").where("km > 5")
+    plan = far._jdf.queryExecution().executedPlan().toString()
+    assert len(plan) < 5_000 and plan.count("metres(") <= 2
+    assert far.first()["km"] == 111.32
