@@ -11,6 +11,14 @@ def test_the_nearest_centre_wins_and_ties_go_to_the_lower_id(spark):
     assert [r.pickup_cluster for r in Z.assign_zones(points, centres).collect()] == [3, 3, 7, 5]
 
 
+def test_labels_need_no_larger_plan_for_more_centres(spark):
+    points = spark.createDataFrame([(0.0, 7.2), (None, 1.0), (float("nan"), 1.0)], "pick_lat DOUBLE, pick_lng DOUBLE")
+    labelled = [Z.assign_zones(points, [Z.Centre(i, 0.0, float(i)) for i in range(n)]) for n in (10, 1000)]
+    few, many = (len(d._jdf.queryExecution().optimizedPlan().toString()) for d in labelled)
+    assert many < few + 50
+    assert [r.pickup_cluster for r in labelled[1].collect()] == [7, 0, 0]
+
+
 def test_spacing_of_three_centres_on_the_equator(spark):
     zones = Z.centres_frame(spark, [Z.Centre(0, 0.0, 0.0), Z.Centre(1, 0.0, 0.01), Z.Centre(2, 0.0, 1.0)])
     got = Z.zone_spacing(zones).first()
