@@ -62,3 +62,20 @@ def test_fits_of_several_sizes_share_their_passes(spark, monkeypatch):
         assert len(centres) == k
         for c in centres:
             assert [sum(v) / len(v) for v in zip(*own[c.zone], strict=True)] == pytest.approx([c.lat, c.lng], abs=1e-6)
+
+
+def test_a_pass_over_all_points_serves_several_steps(spark, monkeypatch):
+    monkeypatch.setattr(Z, "MOST_CELLS", 200)
+    rng = random.Random(4)
+    points = spark.createDataFrame([(rng.random(), rng.random()) for _ in range(5000)], "pick_lat DOUBLE, pick_lng DOUBLE").coalesce(2)
+    passes, one_pass = [], Z._means
+    monkeypatch.setattr(Z, "_means", lambda rows, fits: passes.append(set(fits)) or one_pass(rows, fits))
+    fitted = {}
+    for between in (5000, 300):
+        monkeypatch.setattr(Z, "OPEN_POINTS", between, raising=False)
+        passes.clear()
+        centres = Z.fit_kmeans_centres(points, 8, 0)
+        fitted[between] = len(passes), [at for c in centres for at in (c.lat, c.lng)]
+    # However few points a task goes on with, the steps are the same.
+    assert fitted[5000][0] == 1 < fitted[300][0] < 20
+    assert fitted[5000][1] == pytest.approx(fitted[300][1], abs=1e-9)
