@@ -50,3 +50,36 @@ def test_long_files_are_read_piece_by_piece(monkeypatch):
     lines = ["head", "1", "", " caf\u00e9 ", "4", "5", "6"]
     got = [(r["file"], r["line"], r["text"]) for p in pieces for r in p.to_pylist()]
     assert got == [(f, i, t) for f in ("plain", "zipped") for i, t in enumerate(lines)]
+
+
+def test_a_file_in_pieces_is_read_while_they_come(monkeypatch):
+    monkeypatch.setattr(csv_exports, "LINES_AT_ONCE", 100)
+    lines, taken = [f"{i},{hash(str(i))}" for i in range(60_000)], []
+    content = gzip.compress("\n".join(lines).encode())
+
+    def batches():
+        for piece in content.split(b"\n"):
+            taken.append(len(piece))
+            yield pa.RecordBatch.from_pydict({"path": ["a"], "size": [len(content)], "content": [piece]})
+
+    read = csv_exports._numbered_lines(batches())
+    got = next(read).column("text").to_pylist()
+    assert sum(taken) < len(content) / 2
+    assert got + [t for b in read for t in b.column("text").to_pylist()] == lines
+
+
+def test_names_and_cuts_of_files_change_no_line(spark, scratch):
+    want = {}
+    # Made-up lines; some files are not what their names say, and some end without a newline.
+    for name, zipped, end in (("a b.csv.gz", False, ""), ("c+d.csv", True, "\n"), ("e.csv.gz", True, ""), ("f.csv", False, "\n")):
+        lines = ["head", "", *(f"{name} {i} {i**9 % 977}" for i in range(3_000))]
+        text = ("\n".join(lines) + end).encode()
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(gzip.compress(text) if zipped else text)
+        want |= {(f"file:{scratch}/{name}", i): t for i, t in enumerate(lines)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert {(r.file, r.line): r.text for r in csv_exports.read_export_lines(spark, scratch).collect()} == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -3,10 +3,11 @@
 Exports are gzip-compressed whatever their names say: some files are named
 ``.csv.gz``, some only ``.csv``.  Spark picks a codec from the file name, so
 a misnamed file would be read as garbage.  ``read_export_lines`` therefore
-reads each file's bytes with the ``binaryFile`` source and inflates them on
-the executors when they start with the gzip magic number; gzip cannot be
-split, so a file is one task either way.  Lines are parsed with the JVM CSV
-parser (``from_csv``) against a declared schema; nothing is inferred.
+reads each file's bytes as they are, cut at newline bytes, and puts these
+pieces in order.  One task per file inflates them when they start with the gzip
+magic number, which cannot be done in parts, and holds a few pieces at a time,
+however large the file.  Lines are parsed with the JVM CSV parser
+(``from_csv``) against a declared schema; nothing is inferred.
 
 Each line keeps its file and line number, so a file-order ``seq`` can be
 assigned from per-file line counts and a running offset over files: no
@@ -20,9 +21,10 @@ import gzip
 import io
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,24 +41,75 @@ _GZIP_MAGIC = b"\x1f\x8b"
 LINES_AT_ONCE = 8_192
 
 
+class _Joined(io.RawIOBase):
+    """A file's bytes from its pieces, which a newline byte parts; the file ends after ``size`` bytes."""
+
+    def __init__(self, pieces: Iterator[bytes], size: int):
+        self.pieces, self.left, self.rest = pieces, size, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into) -> int:
+        while not self.rest and (piece := next(self.pieces, None)) is not None:
+            # The last piece has a newline after it only if the file has one.
+            self.rest = memoryview(piece + b"\n")[: self.left]
+            self.left -= len(self.rest)
+        n = min(len(into), len(self.rest))
+        into[:n], self.rest = self.rest[:n], self.rest[n:]
+        return n
+
+
 def _numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of each file's bytes, inflated on the way when they are gzip; a few thousand are held at a time."""
-    for batch in batches:
-        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-            data = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            if data.peek(2)[:2] == _GZIP_MAGIC:
-                data = gzip.GzipFile(fileobj=data)
-            text, line = io.TextIOWrapper(data, "utf-8", newline="\n"), 0
-            while own := [t.removesuffix("\n").removesuffix("\r") for t in islice(text, LINES_AT_ONCE)]:
-                numbers = pa.array(range(line, line + len(own)), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(own)), numbers, pa.array(own)], ["file", "line", "text"])
-                line += len(own)
+    """Lines of each file's bytes, inflated on the way when they are gzip; a few thousand are held at a time.
+
+    The files come one after the other, each whole or, with its ``size``, in several pieces that a newline parts.
+    """
+    pieces = (
+        piece
+        for batch in batches
+        for piece in zip(
+            batch["path"].to_pylist(),
+            (batch["size"] if "size" in batch.schema.names else pc.binary_length(batch["content"])).to_pylist(),
+            batch["content"].to_pylist(),
+            strict=True,
+        )
+    )
+    for (path, size), own in groupby(pieces, lambda piece: piece[:2]):
+        data = io.BufferedReader(_Joined((content for _, _, content in own), size), 1 << 16)
+        if data.peek(2)[:2] == _GZIP_MAGIC:
+            data = gzip.GzipFile(fileobj=data)
+        text, line = io.TextIOWrapper(data, "utf-8", newline="\n"), 0
+        while lines := [t.removesuffix("\n").removesuffix("\r") for t in islice(text, LINES_AT_ONCE)]:
+            numbers = pa.array(range(line, line + len(lines)), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array([path] * len(lines)), numbers, pa.array(lines)], ["file", "line", "text"])
+            line += len(lines)
+
+
+def _pieces(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """The bytes of every file between newline bytes, whatever its name: path, size of the file, place, content."""
+    raw = {
+        # Spark would inflate files named .gz itself, also those that are not gzip.
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": ".gz",
+        # The setting's name in Hadoop's client jar, which comes with Spark.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+        "lineSep": "\n",
+        "pathGlobFilter": glob,
+    }
+    # File paths come URL-encoded, but a plus sign stays.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return spark.read.options(**raw).text(path).select(
+        name.alias("path"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary").alias("content"),
+    )
 
 
 def read_export_lines(spark: SparkSession, path: str, glob: str = "*.csv*") -> DataFrame:
     """One row per line of every export file: file, line (0 is the header), text."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    return files.select("path", "content").mapInArrow(_numbered_lines, "file string, line int, text string")
+    ordered = _pieces(spark, path, glob).repartition("path").sortWithinPartitions("path", "start", "place")
+    return ordered.select("path", "size", "content").mapInArrow(_numbered_lines, "file string, line int, text string")
 
 
 def _unquoted_commas(text):
